@@ -37,7 +37,7 @@ class MergeCounts:
 def merge_rows(stored: DataFrame, batch: DataFrame, keys: list[str],
                value_cols: list[str], id_col: str | None = "id",
                first_new_id: Column | int = 1,
-               batch_wins: Column | None = None) -> DataFrame:
+               batch_wins: Column | None = None, null_safe: bool = False) -> DataFrame:
     """Full outer join of stored rows and batch rows on ``keys``.
 
     Rows only in ``stored`` are kept unchanged.  Rows only in ``batch`` are
@@ -45,11 +45,14 @@ def merge_rows(stored: DataFrame, batch: DataFrame, keys: list[str],
     key match the stored id is kept and every column in ``value_cols`` comes
     from the batch, NULLs included, unless ``batch_wins`` (an expression over
     ``s.*`` and ``b.*``) says the stored row is newer.  NULL key parts never
-    match.  Adds ``_action``: 'kept', 'inserted' or 'updated'.
+    match unless ``null_safe`` (for summary tables where NULL is a group).  Adds ``_action``: 'kept', 'inserted' or 'updated'.
     """
     s = stored.withColumn("_in_s", F.lit(True)).alias("s")
     b = batch.withColumn("_in_b", F.lit(True)).alias("b")
-    cond = [F.col(f"s.{k}") == F.col(f"b.{k}") for k in keys]
+    if null_safe:
+        cond = [F.col(f"s.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
+    else:
+        cond = [F.col(f"s.{k}") == F.col(f"b.{k}") for k in keys]
     j = s.join(b, cond, "full")
     in_s = F.col("s._in_s").isNotNull()
     in_b = F.col("b._in_b").isNotNull()
@@ -95,7 +98,7 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
 def upsert(spark: SparkSession, path: str, schema: T.StructType, batch: DataFrame,
            keys: list[str], time_col: str, value_cols: list[str],
            id_col: str | None = "id",
-           batch_wins: Column | None = None) -> MergeCounts:
+           batch_wins: Column | None = None, null_safe: bool = False) -> MergeCounts:
     """Merge ``batch`` (one row per key) into the table at ``path``.
 
     ``schema`` is the table schema without the partition column; ``value_cols``
@@ -114,7 +117,8 @@ def upsert(spark: SparkSession, path: str, schema: T.StructType, batch: DataFram
         top = table.agg(F.max(id_col)).first()[0]
         first_new_id = (top + 1) if top is not None else 1
     merged = merge_rows(touched, batch, keys, value_cols, id_col=id_col,
-                        first_new_id=first_new_id, batch_wins=batch_wins)
+                        first_new_id=first_new_id, batch_wins=batch_wins,
+                        null_safe=null_safe)
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
     (merged.withColumn(PART_COL, F.to_date(time_col))
      .write.mode("errorifexists").partitionBy(PART_COL).parquet(staging))
