@@ -265,3 +265,10 @@ def business_case_export(spark: SparkSession, tables_dir: str,
     t = WeatherTables(spark, tables_dir)
     return business_report(spark, t.weather_predictions, t.weather_current,
                            out_dir or fresh_dir(spark, "business_exports"))
+
+
+BUSINESS_CASE_EXPORT_SQL = """
+SELECT 'kpi_forecast_accuracy' AS report, count(*) AS n_rows FROM (""" + ACCURACY_KPI_SQL + """)
+UNION ALL SELECT 'alerts_by_day', count(*) FROM (""" + ALERTS_BY_DAY_SQL + """)
+UNION ALL SELECT 'pred_vs_actual_detailed', count(*) FROM (""" + PRED_VS_ACTUAL_SQL + """)
+"""

@@ -199,3 +199,11 @@ SELECT f.city_id, count(*) AS n_forecasts, count(b.ob) AS n_matched,
 FROM f LEFT JOIN best b ON b.city_id = f.city_id AND b.ts_forecast_utc = f.ts_forecast_utc
 GROUP BY 1
 """
+
+
+QUICK_EXPORT_SQL = """
+SELECT 'export_weather_detailed' AS report, count(*) AS n_rows FROM (""" + WEATHER_TIMELINE_SQL + """)
+UNION ALL SELECT 'export_weather_daily', count(*) FROM (""" + FORECAST_DAILY_SQL + """)
+UNION ALL SELECT 'export_weather_wind', count(*) FROM (""" + TOP_WIND_SQL + """)
+UNION ALL SELECT 'export_weather_predictions', count(*) FROM (""" + PREDICTION_LOG_SQL + """)
+"""
