@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,15 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A wall-clock timestamp literal without zone.
+
+    Passing a ``datetime`` to ``lit`` makes a zoned timestamp that later
+    casts shift by the session zone; going through text does not.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def epoch_to_utc(seconds: Column | str) -> Column:
     """Epoch seconds to a UTC wall-clock timestamp without zone."""
     return F.timestamp_add("SECOND", _c(seconds),
@@ -28,14 +39,31 @@ def add_seconds(ts: Column | str, seconds: Column | str | int) -> Column:
     return F.timestamp_add("SECOND", s, _c(ts))
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a wall-clock timestamp.
+
+    Built from ``unix_timestamp`` and the seconds field, both of which read a
+    zoneless timestamp as it is.  (``timestamp_diff`` goes through the session
+    zone and is wrong across a daylight-saving gap.)
+    """
+    c = _c(ts)
+    fraction = (F.extract(F.lit("SECOND"), c) * F.lit(1000000)).cast("long") % F.lit(1000000)
+    return F.unix_timestamp(c) * F.lit(1000000) + fraction
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end`` (negative when end is earlier)."""
+    return epoch_micros(end) - epoch_micros(start)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from ``start`` to ``end`` (negative when end is earlier)."""
-    return F.timestamp_diff("SECOND", _c(start), _c(end))
+    """Whole seconds from ``start`` to ``end``, truncated toward zero."""
+    return (micros_between(start, end) / F.lit(1000000)).cast("long")
 
 
 def exact_seconds_between(start: Column | str, end: Column | str) -> Column:
     """Seconds from ``start`` to ``end`` as a double, microseconds included."""
-    return F.timestamp_diff("MICROSECOND", _c(start), _c(end)) / F.lit(1e6)
+    return micros_between(start, end) / F.lit(1e6)
 
 
 def epoch_seconds(ts: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions import payload as P
-from isotherm.functions.timecols import exact_seconds_between
+from isotherm.functions.timecols import exact_seconds_between, micros_between
 from isotherm.operators.asof import nearest_in_time
 from isotherm.schemas import CURRENT_MEASURES, FORECAST_MEASURES
 from isotherm.sources.tables import WeatherTables
@@ -34,8 +34,18 @@ def parse_current(payloads: DataFrame) -> DataFrame:
     parsed = payloads.select("city_id", "fetched_at", "body", P.parse("body").alias("_v"))
     reason = P.reject_reason(P.is_object("body", "_v"), P.integer_at(v, "$.dt"),
                              P.has_key(v, "$.main.temp"))
-    return parsed.select("city_id", "fetched_at", "body", reason.alias("reason"),
-                         *P.current_fields(v))
+    return once_per_row(parsed.select("city_id", "fetched_at", "body", reason.alias("reason"),
+                                      *P.current_fields(v)))
+
+
+def once_per_row(df: DataFrame) -> DataFrame:
+    """Evaluate every column of ``df`` once per row.
+
+    Filters on the verdict would otherwise be pushed below the projection and
+    repeat the JSON parse for every condition.  A one-element generator is a
+    boundary such filters are not pushed through.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def observations(payloads: DataFrame) -> DataFrame:
@@ -187,7 +197,7 @@ def delivery_delays(obs: DataFrame, late_after_s: int = 3600) -> DataFrame:
     first counted per (city, whole-second delay), then a running count over
     those distinct values finds the value at position ceil(n / 2).
     """
-    micros = F.timestamp_diff("MICROSECOND", F.col("ts_utc"), F.col("fetched_at"))
+    micros = micros_between("ts_utc", "fetched_at")
     delay = F.floor(micros / F.lit(1000000)).cast("long")
     per = obs.groupBy("city_id", delay.alias("delay_s")).agg(F.count("*").alias("n"))
     upto = Window.partitionBy("city_id").orderBy("delay_s").rowsBetween(

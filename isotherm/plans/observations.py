@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.rounding import round_half_away
 from isotherm.functions.timecols import (
-    add_hours, exact_seconds_between, hour_start, weekday_monday0,
+    exact_seconds_between, hour_start, ntz_literal, weekday_monday0,
 )
 from isotherm.operators.runs import consecutive_day_runs, gaps_between_events
 from isotherm.plans.exports import write_csv
@@ -140,7 +140,7 @@ FROM g GROUP BY city_id, grp HAVING count(*) >= 3
 def mean_since(current: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                days: int = 7) -> DataFrame:
     """Per city: mean temperature of readings at or after ``as_of - days``."""
-    cutoff = F.lit(as_of - dt.timedelta(days=days)).cast("timestamp_ntz")
+    cutoff = ntz_literal(as_of - dt.timedelta(days=days))
     return (current.where(F.col("ts_utc") >= cutoff)
             .groupBy("city_id")
             .agg(round_half_away(F.avg("temp_c"), 2).alias("avg_temp_7d")))
@@ -351,7 +351,7 @@ def freshness(cities: DataFrame, current: DataFrame, as_of: dt.datetime = DEFAUL
     """Per city: observation count, last report and whether it is overdue."""
     last = (current.where(F.col("city_id").isNotNull()).groupBy("city_id")
             .agg(F.count("*").alias("n_obs"), F.max("ts_utc").alias("last_ts_utc")))
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = ntz_literal(as_of)
     hours = exact_seconds_between(F.col("last_ts_utc"), as_of_col) / F.lit(3600.0)
     return (cities.select("city_id", "is_active").join(last, "city_id", "left")
             .select("city_id", "is_active",

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isotherm.functions.timecols import add_hours
+from isotherm.functions.timecols import add_hours, seconds_between
 from isotherm.operators.asof import nearest_in_time
 from isotherm.operators.positions import with_position
 from isotherm.sources.tables import WeatherTables
@@ -42,7 +42,7 @@ def nearest_forecasts(current: DataFrame, forecast: DataFrame,
     fc = forecast.select("city_id", "ts_forecast_utc", "temp_c")
     matched = nearest_in_time(obs, fc, ["city_id"], "_target", "ts_forecast_utc", ["temp_c"],
                               match_col="fc")
-    gap = F.abs(F.timestamp_diff("SECOND", F.col("_target"), F.col("fc.ts_forecast_utc")))
+    gap = F.abs(seconds_between("_target", "fc.ts_forecast_utc"))
     return (matched.where(F.col("fc").isNotNull())
             .select("city_id", "ts_utc", "horizon_h", *MEASURES,
                     F.col("fc.ts_forecast_utc").alias("ts_forecast_utc"),

@@ -49,3 +49,14 @@ def test_hour_start_weekday_and_text(spark):
     assert rows[0]["d"] == 6 and rows[1]["d"] == 6
     assert rows[0]["s"] == "2024-03-31 02:30:15"
     assert rows[1]["s"] == "2024-01-07 23:59:59.250000"
+
+
+def test_differences_ignore_daylight_saving_gaps(spark):
+    # The session zone jumps from 02:00 to 03:00 on this date; wall-clock
+    # differences must not.
+    from isotherm.functions.timecols import exact_seconds_between, seconds_between
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 31, 2, 50), dt.datetime(2024, 3, 31, 3, 0, 0, 500000))],
+                               "a TIMESTAMP_NTZ, b TIMESTAMP_NTZ")
+    row = df.select(exact_seconds_between("a", "b").alias("x"), seconds_between("b", "a").alias("y")).first()
+    assert row["x"] == 600.5
+    assert row["y"] == -600
