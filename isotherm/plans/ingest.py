@@ -66,24 +66,31 @@ def parse_forecast(payloads: DataFrame) -> DataFrame:
     ``list`` of every well-formed body.  A missing, null or empty list gives
     no rows.  Columns: city_id, fetched_at, body, slot_index, slot (JSON
     text), reason and the forecast columns.
+
+    Each body is parsed once: a malformed body becomes a single marker element
+    in the same explode that unnests the slots of good bodies.
     """
-    bodies = payloads.select("city_id", "fetched_at", "body", P.parse("body").alias("_v"))
-    ok = P.is_object("body", "_v")
-    bad = bodies.where(~ok).select(
-        "city_id", "fetched_at", "body", F.lit(None).cast("int").alias("slot_index"),
-        F.lit(None).cast("string").alias("slot"), F.lit("malformed").alias("reason"),
-        *[F.lit(None).cast(t).alias(n) for n, t in _FORECAST_TYPES])
-    slots = (bodies.where(ok)
-             .select("city_id", "fetched_at", "body",
-                     F.posexplode(F.try_variant_get(F.col("_v"), "$.list", "array<variant>"))
-                     .alias("slot_index", "_s")))
+    bodies = once_per_row(payloads.select(
+        "city_id", "fetched_at", "body", P.parse("body").alias("_v")).select(
+        "city_id", "fetched_at", "body", "_v", P.is_object("body", "_v").alias("_ok")))
+    slots = F.try_variant_get(F.col("_v"), "$.list", "array<variant>")
+    marker = F.array(F.lit(None).cast("variant"))
+    elements = F.when(F.col("_ok"), F.coalesce(slots, F.array().cast("array<variant>"))) \
+        .otherwise(marker)
+    exploded = bodies.select("city_id", "fetched_at", "body", "_ok",
+                             F.posexplode(elements).alias("_i", "_s"))
     s = F.col("_s")
-    reason = (F.when(P.integer_at(s, "$.dt").isNull(), F.lit("missing_dt"))
+    ok = F.col("_ok")
+    reason = (F.when(~ok, F.lit("malformed"))
+              .when(P.integer_at(s, "$.dt").isNull(), F.lit("missing_dt"))
               .when(~P.has_key(s, "$.main.temp"), F.lit("missing_temp")))
-    good = slots.select("city_id", "fetched_at", "body", F.col("slot_index").cast("int"),
-                        F.to_json(s).alias("slot"), reason.alias("reason"),
-                        *P.forecast_fields(s))
-    return good.unionByName(bad)
+    fields = [F.when(ok, c) for c in P.forecast_fields(s)]
+    names = [n for n, _ in _FORECAST_TYPES]
+    return exploded.select(
+        "city_id", "fetched_at", "body",
+        F.when(ok, F.col("_i")).cast("int").alias("slot_index"),
+        F.when(ok, F.to_json(s)).alias("slot"), reason.alias("reason"),
+        *[f.alias(n) for f, n in zip(fields, names)])
 
 
 _FORECAST_TYPES = [
