@@ -18,6 +18,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +28,16 @@ from isotherm.session import path_exists, remove_own_dir
 PART_COL = "part_date"
 
 
+def by_partition(df: DataFrame, *cols: str) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    Without it every task writes a file into every date it holds.  The
+    rebalance hint lets adaptive execution keep each date in one or a few
+    files while still splitting a date that is much larger than the rest.
+    """
+    return df.hint("rebalance", *cols)
+
+
 @dataclass
 class MergeCounts:
     batch_keys: int = 0
@@ -83,9 +94,9 @@ def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType,
     if path_exists(spark, path):
         return False
     rows = initial if initial is not None else spark.createDataFrame([], schema)
-    (rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-     .withColumn(PART_COL, F.to_date(time_col))
-     .write.mode("errorifexists").partitionBy(PART_COL).parquet(path))
+    typed = (rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+             .withColumn(PART_COL, F.to_date(time_col)))
+    by_partition(typed, PART_COL).write.mode("errorifexists").partitionBy(PART_COL).parquet(path)
     return True
 
 
@@ -105,7 +116,19 @@ def upsert(spark: SparkSession, path: str, schema: T.StructType, batch: DataFram
     are replaced on a key match.  Returns how many batch keys were inserted or
     updated.  An empty batch writes nothing.
     """
-    batch = batch.select(*[c for c in schema.fieldNames() if c != id_col])
+    # The batch is read twice (its dates, then the merge), so it is kept.
+    batch = batch.select(*[c for c in schema.fieldNames() if c != id_col]) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _upsert(spark, path, schema, batch, keys, time_col, value_cols, id_col,
+                       batch_wins, null_safe)
+    finally:
+        batch.unpersist()
+
+
+def _upsert(spark, path, schema, batch, keys, time_col, value_cols, id_col, batch_wins,
+            null_safe) -> MergeCounts:
+    # Touched dates: one per calendar day in the batch, a short list.
     dates = [r[0] for r in batch.select(F.to_date(time_col).alias("d"))
              .where(F.col("d").isNotNull()).distinct().collect()]
     if not dates:
@@ -120,14 +143,14 @@ def upsert(spark: SparkSession, path: str, schema: T.StructType, batch: DataFram
                         first_new_id=first_new_id, batch_wins=batch_wins,
                         null_safe=null_safe)
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
-    (merged.withColumn(PART_COL, F.to_date(time_col))
+    (by_partition(merged.withColumn(PART_COL, F.to_date(time_col)), PART_COL)
      .write.mode("errorifexists").partitionBy(PART_COL).parquet(staging))
     staged_schema = T.StructType(schema.fields + [
         T.StructField("_action", T.StringType()), T.StructField(PART_COL, T.DateType())])
     staged = spark.read.schema(staged_schema).parquet(staging)
     counts = {r["_action"]: r["n"] for r in
               staged.groupBy("_action").agg(F.count("*").alias("n")).collect()}
-    (staged.drop("_action")
+    (by_partition(staged.drop("_action"), PART_COL)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PART_COL).parquet(path))
     remove_own_dir(spark, staging)

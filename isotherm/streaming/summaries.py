@@ -28,7 +28,7 @@ from isotherm import schemas
 from isotherm.functions.rounding import round_half_away, round_half_even
 from isotherm.functions.timecols import hour_start
 from isotherm.operators.merge import (
-    PART_COL, create_table_if_absent, read_partitioned, upsert,
+    PART_COL, by_partition, create_table_if_absent, read_partitioned, upsert,
 )
 from isotherm.plans import ingest
 from isotherm.plans.accuracy import COLD_ALERT_AT_OR_BELOW, HEAT_ALERT_AT_OR_ABOVE
@@ -105,7 +105,7 @@ class ObservationSummaries:
                         F.count_if(F.col("temp_c") > HOT_ABOVE).alias("hot_hours"),
                         F.avg("temp_c").alias("avg_temp_raw"),
                         latest.alias("latest")))
-        (summary.select(*CITY_DAY.fieldNames())
+        (by_partition(summary.select(*CITY_DAY.fieldNames()), "day")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(self.summary_path))
 
@@ -204,7 +204,7 @@ class LandingRate:
                   .persist(StorageLevel.MEMORY_AND_DISK))
         dates = [r[0] for r in counts.select("fetch_date").distinct().collect()]
         if dates:
-            (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (by_partition(counts, "fetch_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("fetch_date", "batch").parquet(self.log_path))
             log = self.spark.read.schema(RATE_LOG).parquet(self.log_path) \
                 .where(F.col("fetch_date").isin(dates))
@@ -214,7 +214,7 @@ class LandingRate:
                          F.sum(F.when(F.col("rejected"), F.col("n")).otherwise(0)).cast("long")
                          .alias("n_rejected"),
                          F.count_distinct(accepted_key).alias("n_distinct_keys")))
-            (rate.select(*RATE.fieldNames()).write.mode("overwrite")
+            (by_partition(rate.select(*RATE.fieldNames()), "fetch_date").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("fetch_date")
              .parquet(self.rate_path))
         counts.unpersist()
