@@ -272,3 +272,56 @@ SELECT 'kpi_forecast_accuracy' AS report, count(*) AS n_rows FROM (""" + ACCURAC
 UNION ALL SELECT 'alerts_by_day', count(*) FROM (""" + ALERTS_BY_DAY_SQL + """)
 UNION ALL SELECT 'pred_vs_actual_detailed', count(*) FROM (""" + PRED_VS_ACTUAL_SQL + """)
 """
+
+
+def alert_skill(pairs: DataFrame, heat: float = HEAT_ALERT_AT_OR_ABOVE,
+                cold: float = COLD_ALERT_AT_OR_BELOW) -> DataFrame:
+    """Per (city, horizon): how often heat and frost alerts were right.
+
+    Over predictions with both a value and an exact-time observation, an alert
+    is a hit when the observation also crosses the threshold, a false alarm
+    when it does not, and a miss when only the observation crosses it.
+    Precision and recall are NULL when their denominator is zero.
+    """
+    p, a = F.col("pred_temp_c"), F.col("actual_temp_c")
+    rules = {"heat": (p >= F.lit(heat), a >= F.lit(heat)),
+             "frost": (p <= F.lit(cold), a <= F.lit(cold))}
+    aggs = [F.count("*").alias("n_pairs")]
+    for name, (said, seen) in rules.items():
+        aggs += [F.count_if(said & seen).alias(f"{name}_hits"),
+                 F.count_if(~said & seen).alias(f"{name}_misses"),
+                 F.count_if(said & ~seen).alias(f"{name}_false_alarms")]
+    out = (pairs.where(p.isNotNull() & a.isNotNull())
+           .groupBy("city_id", "horizon_h").agg(*aggs))
+    for name in rules:
+        hits = F.col(f"{name}_hits")
+        said = hits + F.col(f"{name}_false_alarms")
+        seen = hits + F.col(f"{name}_misses")
+        out = (out.withColumn(f"{name}_precision", F.when(said > 0, hits / said))
+               .withColumn(f"{name}_recall", F.when(seen > 0, hits / seen)))
+    return out
+
+
+def alert_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits, misses and false alarms of predicted heat and frost alerts."""
+    t = WeatherTables(spark, tables_dir)
+    return alert_skill(with_actuals(t.weather_predictions, t.weather_current))
+
+
+ALERT_VERIFICATION_SQL = """
+WITH j AS (""" + PRED_VS_ACTUAL_SQL + """),
+     c AS (SELECT city_id, horizon_h, count(*) AS n_pairs,
+                  count(*) FILTER (WHERE pred_temp_c >= 28 AND actual_temp_c >= 28) AS heat_hits,
+                  count(*) FILTER (WHERE pred_temp_c < 28 AND actual_temp_c >= 28) AS heat_misses,
+                  count(*) FILTER (WHERE pred_temp_c >= 28 AND actual_temp_c < 28) AS heat_false_alarms,
+                  count(*) FILTER (WHERE pred_temp_c <= 0 AND actual_temp_c <= 0) AS frost_hits,
+                  count(*) FILTER (WHERE pred_temp_c > 0 AND actual_temp_c <= 0) AS frost_misses,
+                  count(*) FILTER (WHERE pred_temp_c <= 0 AND actual_temp_c > 0) AS frost_false_alarms
+           FROM j WHERE pred_temp_c IS NOT NULL AND actual_temp_c IS NOT NULL GROUP BY 1, 2)
+SELECT *,
+       CASE WHEN heat_hits + heat_false_alarms > 0 THEN heat_hits / (heat_hits + heat_false_alarms) END AS heat_precision,
+       CASE WHEN heat_hits + heat_misses > 0 THEN heat_hits / (heat_hits + heat_misses) END AS heat_recall,
+       CASE WHEN frost_hits + frost_false_alarms > 0 THEN frost_hits / (frost_hits + frost_false_alarms) END AS frost_precision,
+       CASE WHEN frost_hits + frost_misses > 0 THEN frost_hits / (frost_hits + frost_misses) END AS frost_recall
+FROM c
+"""
