@@ -57,3 +57,26 @@ def test_empty_batch_changes_nothing(spark):
                     ["temp_c", "humidity_pct"])
     assert counts.batch_keys == 0
     assert table(spark, path) == {(1, at(0)): (1, 5.0, 80)}
+
+
+def test_merge_twice_equals_once_in_either_order(spark):
+    # Two overlapping batches merged in both orders, each twice, give one table
+    # when the newer response wins by its lineage.
+    from isotherm.plans.load import _newer
+    schema = T.StructType(SCHEMA.fields + [T.StructField("src_fetched_at", T.TimestampNTZType()),
+                                           T.StructField("src_body", T.StringType())])
+    cols = "city_id BIGINT, ts_utc TIMESTAMP_NTZ, temp_c DOUBLE, humidity_pct INT, " \
+           "src_fetched_at TIMESTAMP_NTZ, src_body STRING"
+    a = spark.createDataFrame([(1, at(0), 1.0, 1, at(1), "a"), (1, at(1), 2.0, 2, at(1), "a")], cols)
+    b = spark.createDataFrame([(1, at(1), 3.0, None, at(2), "b"), (2, at(1), 4.0, 4, at(2), "b")], cols)
+    results = []
+    for order in ([a, b, a, b], [b, a, b, a]):
+        path = tempfile.mkdtemp(prefix="merge-") + "/t.parquet"
+        create_table_if_absent(spark, path, schema, "ts_utc")
+        for batch in order:
+            upsert(spark, path, schema, batch, ["city_id", "ts_utc"], "ts_utc",
+                   ["temp_c", "humidity_pct", "src_fetched_at", "src_body"],
+                   batch_wins=_newer(["src_fetched_at", "src_body"]))
+        rows = read_partitioned(spark, path, schema).collect()
+        results.append(sorted((r["city_id"], r["ts_utc"], r["temp_c"], r["humidity_pct"]) for r in rows))
+    assert results[0] == results[1] == [(1, at(0), 1.0, 1), (1, at(1), 3.0, None), (2, at(1), 4.0, 4)]

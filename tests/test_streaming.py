@@ -76,3 +76,26 @@ def test_live_heat_summary_over_two_restarts(spark):
         q.awaitTermination()
         assert q.exception() is None
     assert_same_rows(summaries.heat_daily(), duck(root), STREAM_HEAT_DAILY_SQL)
+
+
+def test_forecast_stream_in_any_order_equals_batch(spark):
+    root = data_dir("odd")
+    t = WeatherTables(spark, root)
+    staging = tempfile.mkdtemp(prefix="landing-src-")
+    _land(spark, t.forecast_payloads, staging, 3)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    wh = Warehouse(spark, fresh_dir(spark, "fc-stream-wh"))
+    wh.create_tables(snapshot=t)
+    checkpoint = fresh_dir(spark, "fc-stream-ckpt")
+    # Newest files land first: older forecasts arriving later must not win.
+    for w in sorted(os.listdir(staging), reverse=True):
+        os.rename(os.path.join(staging, w), os.path.join(landing, w))
+        q = start_ingest(spark, "forecast", landing + "/*", wh.root, checkpoint,
+                         available_now=True)
+        q.awaitTermination()
+        assert q.exception() is None
+    from isotherm.plans.load import ingest_forecast
+    streamed = wh.contract_view("weather_forecast").drop("id")
+    batch = ingest_forecast(spark, root).drop("id")
+    assert streamed.exceptAll(batch).count() == 0
+    assert batch.exceptAll(streamed).count() == 0
