@@ -152,21 +152,27 @@ TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
 
 
 def _fact_checks(name: str, facts: DataFrame, keys: list[str], known: DataFrame) -> DataFrame:
-    null_key = F.count_if(F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1
-                          else F.col(keys[0]).isNull())
-    nulls = facts.agg(null_key.alias("n")).select(F.lit("null_key").alias("rule"), "n")
-    complete = facts.dropna(subset=keys)
-    dups = (complete.groupBy(*keys).agg(F.count("*").alias("c")).where(F.col("c") > 1)
-            .agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"))
-            .select(F.lit("duplicate_key").alias("rule"), "n"))
-    # Count per city first, so the anti join sees one row per city id.
-    per_city = facts.where(F.col("city_id").isNotNull()).groupBy("city_id").agg(
-        F.count("*").alias("c"))
-    unknown = (per_city.join(known, "city_id", "left_anti")
-               .agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"))
-               .select(F.lit("unknown_city").alias("rule"), "n"))
-    return (nulls.unionByName(unknown).unionByName(dups)
-            .select(F.lit(name).alias("table_name"), "rule", F.col("n").cast("long").alias("n_violations")))
+    """The three rule counts of one fact table from a single scan.
+
+    Rows are counted per key once; those counts roll up per city, where the
+    city table (one row per id) flags unknown cities; a last tiny aggregate
+    gives the three totals.
+    """
+    any_null = F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1 \
+        else F.col(keys[0]).isNull()
+    per_key = facts.groupBy(*keys).agg(F.count("*").alias("c")).withColumn("_null", any_null)
+    per_city = per_key.groupBy("city_id").agg(
+        F.sum("c").alias("rows"),
+        F.sum(F.when(F.col("_null"), F.col("c")).otherwise(0)).alias("null_rows"),
+        F.sum(F.when(~F.col("_null") & (F.col("c") > 1), F.col("c")).otherwise(0)).alias("dup_rows"))
+    flagged = per_city.join(known.withColumn("_known", F.lit(True)), "city_id", "left")
+    unknown = F.when(F.col("city_id").isNotNull() & F.col("_known").isNull(), F.col("rows"))
+    totals = flagged.agg(F.coalesce(F.sum("null_rows"), F.lit(0)).cast("long").alias("null_key"),
+                         F.coalesce(F.sum(unknown), F.lit(0)).cast("long").alias("unknown_city"),
+                         F.coalesce(F.sum("dup_rows"), F.lit(0)).cast("long").alias("duplicate_key"))
+    return totals.select(F.lit(name).alias("table_name"), F.expr(
+        "stack(3, 'null_key', null_key, 'unknown_city', unknown_city, "
+        "'duplicate_key', duplicate_key) AS (rule, n_violations)"))
 
 
 def violations(t: WeatherTables) -> DataFrame:
