@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.functions.timecols import exact_seconds_between
 
 
 def consecutive_day_runs(days: DataFrame, keys: list[str], day_col: str = "day") -> DataFrame:
@@ -44,7 +43,3 @@ def gaps_between_events(events: DataFrame, keys: list[str], time_col: str,
               .where(F.col("prev_time").isNotNull())
               .select(*keys, "prev_time", F.col("_first").alias(time_col)))
     return within.unionByName(across)
-
-
-def gap_seconds(prev_col: str, next_col: str):
-    return exact_seconds_between(F.col(prev_col), F.col(next_col))

@@ -325,3 +325,24 @@ SELECT *,
        CASE WHEN frost_hits + frost_misses > 0 THEN frost_hits / (frost_hits + frost_misses) END AS frost_recall
 FROM c
 """
+
+
+def model_drift(errors: DataFrame) -> DataFrame:
+    """Per (model, horizon, target day): pairs and MAE of the stored predictions."""
+    target_day = F.to_date(add_hours("ts_utc", F.col("horizon_h").cast("int")))
+    return (errors.where(F.col("abs_err").isNotNull())
+            .groupBy("model_name", "horizon_h", target_day.alias("target_day"))
+            .agg(F.count("*").alias("n_pairs"), F.avg("abs_err").alias("mae")))
+
+
+def model_drift_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily error of each stored model version, to flag a degrading model."""
+    return model_drift(_errors(spark, tables_dir))
+
+
+MODEL_DRIFT_DAILY_SQL = """
+WITH e AS (""" + PREDICTION_ERRORS_SQL + """)
+SELECT model_name, horizon_h, CAST(ts_utc + horizon_h * INTERVAL 1 HOUR AS DATE) AS target_day,
+       count(*) AS n_pairs, avg(abs_err) AS mae
+FROM e WHERE abs_err IS NOT NULL GROUP BY 1, 2, 3
+"""

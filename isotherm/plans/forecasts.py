@@ -160,13 +160,14 @@ def quick_export(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
                         out_dir or fresh_dir(spark, "quick_exports"))
 
 
-def forecast_vs_observed(forecast: DataFrame, current: DataFrame,
-                         tolerance_seconds: float = 600.0) -> DataFrame:
-    """Per city: how closely stored forecasts matched the nearest observation.
-
-    Each forecast with a temperature is matched to its city's observation
-    nearest its valid time, within the tolerance; at equal distance the
-    earlier observation wins even if its temperature is NULL.
+def forecast_errors(forecast: DataFrame, current: DataFrame,
+                    tolerance_seconds: float = 600.0) -> DataFrame:
+    """Stored forecasts with a temperature, each with its error against observation.
+
+    Each forecast is matched to its city's observation nearest its valid
+    time, within the tolerance; at equal distance the earlier observation
+    wins even if its temperature is NULL.  ``_d`` is forecast minus observed,
+    NULL when unmatched.
     """
     fc = (forecast.where(F.col("city_id").isNotNull() & F.col("temp_c").isNotNull())
           .select("city_id", "ts_forecast_utc", F.col("temp_c").alias("fc_temp")))
@@ -174,11 +175,30 @@ def forecast_vs_observed(forecast: DataFrame, current: DataFrame,
     matched = nearest_in_time(fc, obs, ["city_id"], "ts_forecast_utc", "ts_utc", ["temp_c"],
                               tolerance_seconds=tolerance_seconds, match_col="obs")
     diff = F.when(F.col("obs.temp_c").isNotNull(), F.col("fc_temp") - F.col("obs.temp_c"))
-    return (matched.withColumn("_d", diff).groupBy("city_id")
+    return matched.withColumn("_d", diff)
+
+
+def forecast_vs_observed(forecast: DataFrame, current: DataFrame,
+                         tolerance_seconds: float = 600.0) -> DataFrame:
+    """Per city: how closely stored forecasts matched the nearest observation."""
+    return (forecast_errors(forecast, current, tolerance_seconds).groupBy("city_id")
             .agg(F.count("*").alias("n_forecasts"), F.count("_d").alias("n_matched"),
                  F.avg(F.abs("_d")).alias("mae"), F.avg("_d").alias("bias")))
 
 
+def forecast_bias_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Provider forecast error per city and UTC hour of the valid time.
+
+    A diurnal pattern in the bias shows when the provider runs warm or cold.
+    Only forecasts matched to an observation within ten minutes count.
+    """
+    t = WeatherTables(spark, tables_dir)
+    return (forecast_errors(t.weather_forecast, t.weather_current).where(F.col("_d").isNotNull())
+            .groupBy("city_id", F.hour("ts_forecast_utc").alias("hour"))
+            .agg(F.count("*").alias("n_matched"), F.avg(F.abs("_d")).alias("mae"),
+                 F.avg("_d").alias("bias")))
+
+
 def provider_forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well stored provider forecasts matched observations, per city."""
     t = WeatherTables(spark, tables_dir)
@@ -207,3 +227,17 @@ UNION ALL SELECT 'export_weather_daily', count(*) FROM (""" + FORECAST_DAILY_SQL
 UNION ALL SELECT 'export_weather_wind', count(*) FROM (""" + TOP_WIND_SQL + """)
 UNION ALL SELECT 'export_weather_predictions', count(*) FROM (""" + PREDICTION_LOG_SQL + """)
 """
+
+
+FORECAST_BIAS_BY_HOUR_SQL = """
+WITH f AS (SELECT city_id, ts_forecast_utc, temp_c FROM weather_forecast
+           WHERE city_id IS NOT NULL AND temp_c IS NOT NULL),
+     cand AS (SELECT f.city_id, f.ts_forecast_utc, f.temp_c AS fc, w.temp_c AS ob,
+                     row_number() OVER (PARTITION BY f.city_id, f.ts_forecast_utc
+                                        ORDER BY abs(epoch_us(w.ts_utc - f.ts_forecast_utc)), w.ts_utc) AS r
+              FROM f JOIN weather_current w ON w.city_id = f.city_id
+               AND abs(epoch_us(w.ts_utc - f.ts_forecast_utc)) <= 600000000)
+SELECT city_id, CAST(hour(ts_forecast_utc) AS INTEGER) AS hour, count(*) AS n_matched,
+       avg(abs(fc - ob)) AS mae, avg(fc - ob) AS bias
+FROM cand WHERE r = 1 AND ob IS NOT NULL GROUP BY 1, 2
+"""
