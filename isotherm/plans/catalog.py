@@ -10,6 +10,8 @@ is newer than the stored one, whatever order batches arrive in.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,25 +48,32 @@ class Warehouse:
         """Create the four tables unless they exist; returns those created.
 
         ``snapshot`` optionally loads existing table contents (for example an
-        export of an earlier store) into tables that are being created.
+        export of an earlier store) into tables that are being created.  The
+        tables are independent, so they are written concurrently.
         """
-        created = []
-        if not path_exists(self.spark, self.path("cities")):
+        def create_cities() -> bool:
+            if path_exists(self.spark, self.path("cities")):
+                return False
             rows = snapshot.cities if snapshot is not None else \
                 self.spark.createDataFrame([], schemas.CITIES)
             rows.write.mode("errorifexists").parquet(self.path("cities"))
-            created.append("cities")
-        for name, schema in STORED.items():
+            return True
+
+        def create_fact(name: str) -> bool:
+            schema = STORED[name]
             initial = None
             if snapshot is not None:
                 initial = snapshot.read(name)
                 for f in schema.fields:
                     if f.name not in initial.columns:
                         initial = initial.withColumn(f.name, F.lit(None).cast(f.dataType))
-            if create_table_if_absent(self.spark, self.path(name), schema,
-                                      schemas.PARTITION_TIME[name], initial):
-                created.append(name)
-        return created
+            return create_table_if_absent(self.spark, self.path(name), schema,
+                                          schemas.PARTITION_TIME[name], initial)
+
+        with ThreadPoolExecutor(max_workers=1 + len(STORED)) as pool:
+            jobs = {"cities": pool.submit(create_cities)}
+            jobs.update({name: pool.submit(create_fact, name) for name in STORED})
+            return [name for name, job in jobs.items() if job.result()]
 
     def cities(self) -> DataFrame:
         return self.spark.read.schema(schemas.CITIES).parquet(self.path("cities"))
