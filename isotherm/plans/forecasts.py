@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isotherm.functions.rounding import round_half_away
+from isotherm.functions.rounding import EXACT_MEAN_SQL, mean_half_away, round_half_away
 from isotherm.operators.asof import nearest_in_time
 from isotherm.plans.exports import count_csv_rows, write_csv
 from isotherm.session import fresh_dir
@@ -25,10 +25,10 @@ def forecast_day_summary(forecast: DataFrame, cities: DataFrame) -> DataFrame:
     """
     joined = forecast.join(_city_names(cities), "city_id")
     return (joined.groupBy("city", F.to_date("ts_forecast_utc").alias("day"))
-            .agg(round_half_away(F.avg("temp_c"), 2).alias("avg_temp"),
+            .agg(mean_half_away("temp_c", 2).alias("avg_temp"),
                  round_half_away(F.min("temp_c"), 2).alias("min_temp"),
                  round_half_away(F.max("temp_c"), 2).alias("max_temp"),
-                 round_half_away(F.avg("humidity_pct"), 2).alias("avg_humidity")))
+                 mean_half_away("humidity_pct", 2).alias("avg_humidity")))
 
 
 def forecast_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,10 +39,10 @@ def forecast_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 FORECAST_DAILY_SQL = """
 SELECT c.name AS city, CAST(f.ts_forecast_utc AS DATE) AS day,
-       CAST(round(CAST(avg(f.temp_c) AS DECIMAL(28,10)), 2) AS DOUBLE) AS avg_temp,
+       """ + EXACT_MEAN_SQL.format(c="f.temp_c") + """ AS avg_temp,
        CAST(round(CAST(min(f.temp_c) AS DECIMAL(28,10)), 2) AS DOUBLE) AS min_temp,
        CAST(round(CAST(max(f.temp_c) AS DECIMAL(28,10)), 2) AS DOUBLE) AS max_temp,
-       CAST(round(CAST(avg(f.humidity_pct) AS DECIMAL(28,10)), 2) AS DOUBLE) AS avg_humidity
+       """ + EXACT_MEAN_SQL.format(c="f.humidity_pct") + """ AS avg_humidity
 FROM weather_forecast f JOIN cities c ON c.city_id = f.city_id GROUP BY 1, 2
 """
 

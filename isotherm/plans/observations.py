@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isotherm.functions.rounding import round_half_away
+from isotherm.functions.rounding import EXACT_MEAN_SQL, mean_half_away
 from isotherm.functions.timecols import (
     exact_seconds_between, hour_start, ntz_literal, weekday_monday0,
 )
@@ -44,7 +44,7 @@ def daily_heat(current: DataFrame, hot_above: float = HOT_ABOVE) -> DataFrame:
     """
     return (current.groupBy(_day().alias("day"), "city_id")
             .agg(F.count_if(F.col("temp_c") > hot_above).alias("hot_hours"),
-                 round_half_away(F.avg("temp_c"), 2).alias("avg_temp")))
+                 mean_half_away("temp_c", 2).alias("avg_temp")))
 
 
 def heat_daily(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,7 +58,7 @@ def heat_daily(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 HEAT_DAILY_SQL = """
 SELECT CAST(ts_utc AS DATE) AS day, city_id,
        count(*) FILTER (WHERE temp_c > 30) AS hot_hours,
-       CAST(round(CAST(avg(temp_c) AS DECIMAL(28,10)), 2) AS DOUBLE) AS avg_temp
+       """ + EXACT_MEAN_SQL.format(c="temp_c") + """ AS avg_temp
 FROM weather_current GROUP BY 1, 2
 """
 
@@ -143,7 +143,7 @@ def mean_since(current: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
     cutoff = ntz_literal(as_of - dt.timedelta(days=days))
     return (current.where(F.col("ts_utc") >= cutoff)
             .groupBy("city_id")
-            .agg(round_half_away(F.avg("temp_c"), 2).alias("avg_temp_7d")))
+            .agg(mean_half_away("temp_c", 2).alias("avg_temp_7d")))
 
 
 def avg_temp_7d(spark: SparkSession, tables_dir: str,
@@ -154,7 +154,7 @@ def avg_temp_7d(spark: SparkSession, tables_dir: str,
 
 
 AVG_TEMP_7D_SQL = """
-SELECT city_id, CAST(round(CAST(avg(temp_c) AS DECIMAL(28,10)), 2) AS DOUBLE) AS avg_temp_7d
+SELECT city_id, """ + EXACT_MEAN_SQL.format(c="temp_c") + """ AS avg_temp_7d
 FROM weather_current WHERE ts_utc >= TIMESTAMP '2024-03-18 00:00:00' GROUP BY 1
 """
 

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from isotherm import schemas
-from isotherm.functions.rounding import round_half_away, round_half_even
+from isotherm.functions.rounding import EXACT_MEAN_SQL, round_half_even
 from isotherm.functions.timecols import hour_start
 from isotherm.operators.merge import (
     PART_COL, by_partition, create_table_if_absent, read_partitioned, upsert,
@@ -46,7 +46,7 @@ CITY_DAY = T.StructType([
     T.StructField("day", T.DateType()),
     T.StructField("n_obs", T.LongType()),
     T.StructField("hot_hours", T.LongType()),
-    T.StructField("avg_temp_raw", T.DoubleType()),
+    T.StructField("avg_temp_raw", T.DecimalType(34, 14)),
     T.StructField("latest", T.StructType([f for f in OBSERVED.fields if f.name in LATEST_FIELDS])),
 ])
 
@@ -103,7 +103,7 @@ class ObservationSummaries:
         summary = (observed.groupBy("city_id", F.col(PART_COL).alias("day"))
                    .agg(F.count("*").alias("n_obs"),
                         F.count_if(F.col("temp_c") > HOT_ABOVE).alias("hot_hours"),
-                        F.avg("temp_c").alias("avg_temp_raw"),
+                        F.avg(F.col("temp_c").cast("decimal(30,10)")).alias("avg_temp_raw"),
                         latest.alias("latest")))
         (by_partition(summary.select(*CITY_DAY.fieldNames()), "day")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -114,7 +114,8 @@ class ObservationSummaries:
 
     def heat_daily(self) -> DataFrame:
         return self.city_days().select(
-            "day", "city_id", "hot_hours", round_half_away("avg_temp_raw", 2).alias("avg_temp"))
+            "day", "city_id", "hot_hours",
+            F.round("avg_temp_raw", 2).cast("double").alias("avg_temp"))
 
     def latest_conditions(self) -> DataFrame:
         per_city = self.city_days().groupBy("city_id").agg(
@@ -308,7 +309,7 @@ SELECT * FROM (
 
 STREAM_HEAT_DAILY_SQL = """
 SELECT CAST(ts_utc AS DATE) AS day, city_id, count(*) FILTER (WHERE temp_c > 30) AS hot_hours,
-       CAST(round(CAST(avg(temp_c) AS DECIMAL(28,10)), 2) AS DOUBLE) AS avg_temp
+       """ + EXACT_MEAN_SQL.format(c="temp_c") + """ AS avg_temp
 FROM (""" + _OBSERVED_SQL + """) GROUP BY 1, 2
 """
 

@@ -60,3 +60,13 @@ def test_differences_ignore_daylight_saving_gaps(spark):
     row = df.select(exact_seconds_between("a", "b").alias("x"), seconds_between("b", "a").alias("y")).first()
     assert row["x"] == 600.5
     assert row["y"] == -600
+
+
+def test_mean_is_exact_before_rounding(spark):
+    from isotherm.functions.rounding import mean_half_away
+    # 1.00 and 1.01 average to exactly 1.005, which rounds up; so do many
+    # copies of 10.13 and 10.14, whatever order they are summed in.
+    rows = [(1, 1.00), (1, 1.01)] + [(2, 10.13), (2, 10.14)] * 5000
+    df = spark.createDataFrame(rows, "k INT, x DOUBLE").repartition(7)
+    got = {r["k"]: r["m"] for r in df.groupBy("k").agg(mean_half_away("x", 2).alias("m")).collect()}
+    assert got == {1: 1.01, 2: 10.14}
