@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from isotherm.session import path_exists, remove_own_dir
+from isotherm.session import path_exists, remove_own_dir, write_text
 
 PART_COL = "part_date"
 
@@ -84,6 +84,27 @@ def merge_rows(stored: DataFrame, batch: DataFrame, keys: list[str],
     return j.select(*out)
 
 
+def _id_mark_path(path: str) -> str:
+    return f"{path.rstrip('/')}_highest_id"
+
+
+def highest_id(spark: SparkSession, path: str, table: DataFrame, id_col: str) -> int | None:
+    """The highest id the table has used.
+
+    Read from the small mark each merge leaves beside the table, so a merge
+    does not scan the id column of every partition; only a table without a
+    mark (its first merge) is scanned once.
+    """
+    mark = _id_mark_path(path)
+    if path_exists(spark, mark):
+        return int(spark.read.text(mark).first()[0])
+    return table.agg(F.max(id_col)).first()[0]
+
+
+def record_highest_id(spark: SparkSession, path: str, value: int) -> None:
+    write_text(spark, _id_mark_path(path), str(int(value)))
+
+
 def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType,
                            time_col: str, initial: DataFrame | None = None) -> bool:
     """Create a date-partitioned table at ``path`` unless it exists.
@@ -137,7 +158,7 @@ def _upsert(spark, path, schema, batch, keys, time_col, value_cols, id_col, batc
     touched = table.where(F.col(PART_COL).isin(dates)).drop(PART_COL)
     first_new_id: Column | int = 1
     if id_col:
-        top = table.agg(F.max(id_col)).first()[0]
+        top = highest_id(spark, path, table, id_col)
         first_new_id = (top + 1) if top is not None else 1
     merged = merge_rows(touched, batch, keys, value_cols, id_col=id_col,
                         first_new_id=first_new_id, batch_wins=batch_wins,
@@ -148,8 +169,15 @@ def _upsert(spark, path, schema, batch, keys, time_col, value_cols, id_col, batc
     staged_schema = T.StructType(schema.fields + [
         T.StructField("_action", T.StringType()), T.StructField(PART_COL, T.DateType())])
     staged = spark.read.schema(staged_schema).parquet(staging)
-    counts = {r["_action"]: r["n"] for r in
-              staged.groupBy("_action").agg(F.count("*").alias("n")).collect()}
+    summary = staged.groupBy("_action").agg(
+        F.count("*").alias("n"), *([F.max(id_col).alias("top")] if id_col else [])).collect()
+    counts = {r["_action"]: r["n"] for r in summary}
+    if id_col:
+        # Recorded before the partitions are replaced: a failure in between can
+        # only leave ids unused, never hand the same id out twice.
+        tops = [r["top"] for r in summary if r["top"] is not None]
+        if tops:
+            record_highest_id(spark, path, max(tops + ([top] if top is not None else [])))
     (by_partition(staged.drop("_action"), PART_COL)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PART_COL).parquet(path))

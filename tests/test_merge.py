@@ -80,3 +80,21 @@ def test_merge_twice_equals_once_in_either_order(spark):
         rows = read_partitioned(spark, path, schema).collect()
         results.append(sorted((r["city_id"], r["ts_utc"], r["temp_c"], r["humidity_pct"]) for r in rows))
     assert results[0] == results[1] == [(1, at(0), 1.0, 1), (1, at(1), 3.0, None), (2, at(1), 4.0, 4)]
+
+
+def test_new_ids_continue_from_the_recorded_highest_id(spark):
+    from isotherm.operators.merge import highest_id
+    path = tempfile.mkdtemp(prefix="merge-") + "/t.parquet"
+    stored = spark.createDataFrame([(100, 1, at(0), 5.0, 80), (7, 1, at(0, day=3), 5.0, 80)], SCHEMA)
+    create_table_if_absent(spark, path, SCHEMA, "ts_utc", stored)
+    cols = "city_id BIGINT, ts_utc TIMESTAMP_NTZ, temp_c DOUBLE, humidity_pct INT"
+    seen = {100, 7}
+    for day in (1, 2, 4):
+        batch = spark.createDataFrame([(c, at(h, day=day), 1.0, 1) for c in (2, 3) for h in (1, 2)], cols)
+        upsert(spark, path, SCHEMA, batch, ["city_id", "ts_utc"], "ts_utc", ["temp_c", "humidity_pct"])
+        ids = [r["id"] for r in read_partitioned(spark, path, SCHEMA).collect()]
+        assert len(ids) == len(set(ids))
+        assert highest_id(spark, path, None, "id") == max(ids)
+        new = set(ids) - seen
+        assert len(new) == 4 and min(new) > max(seen)
+        seen |= new
