@@ -82,7 +82,7 @@ class Warehouse:
         """A fact table with its stored columns (lineage included)."""
         return read_partitioned(self.spark, self.path(name), STORED[name]).drop(PART_COL)
 
-    def contract_view(self, name: str) -> DataFrame:
+    def public_view(self, name: str) -> DataFrame:
         """A fact table with only its public columns."""
         return self.table(name).select(*schemas.TABLES[name].fieldNames())
 
@@ -90,7 +90,7 @@ class Warehouse:
 # ------------------------------------------------------------- seeding
 
 def seed_lines(seed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Seed lines with a verdict: accepted lines get city ids 1, 2, 3, ...
+    """Seed lines with an outcome: accepted lines get city ids 1, 2, 3, ...
 
     A line is rejected when a field is missing, the name is empty, or an
     earlier accepted line has the same (name, country).  The seed list is a

@@ -25,7 +25,7 @@ FORECAST_COLUMNS = ["city_id", "fetched_at", "ts_forecast_utc", *FORECAST_MEASUR
 # ------------------------------------------------------------ parsing
 
 def parse_current(payloads: DataFrame) -> DataFrame:
-    """Every landed current-conditions record with its fields and verdict.
+    """Every landed current-conditions record with its fields and outcome.
 
     Columns: city_id, fetched_at, body, reason (NULL when valid) and the
     eleven observation columns.
@@ -41,7 +41,7 @@ def parse_current(payloads: DataFrame) -> DataFrame:
 def once_per_row(df: DataFrame) -> DataFrame:
     """Evaluate every column of ``df`` once per row.
 
-    Filters on the verdict would otherwise be pushed below the projection and
+    Filters on the outcome would otherwise be pushed below the projection and
     repeat the JSON parse for every condition.  A one-element generator is a
     boundary such filters are not pushed through.
     """
@@ -60,7 +60,7 @@ def current_rejected(payloads: DataFrame) -> DataFrame:
 
 
 def parse_forecast(payloads: DataFrame) -> DataFrame:
-    """Landed forecast bodies and slots with their verdicts.
+    """Landed forecast bodies and slots with their outcome.
 
     One row per malformed body (slot_index NULL) and one per element of the
     ``list`` of every well-formed body.  A missing, null or empty list gives

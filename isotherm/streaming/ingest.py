@@ -57,7 +57,7 @@ def stream_ingest_current(spark: SparkSession, tables_dir: str, warehouse: str |
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream landed current conditions into the observation table; the table."""
     wh = _run_once(spark, "current", tables_dir, warehouse, checkpoint_dir, max_files_per_trigger)
-    return wh.contract_view("weather_current")
+    return wh.public_view("weather_current")
 
 
 def stream_ingest_forecast(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
@@ -65,4 +65,4 @@ def stream_ingest_forecast(spark: SparkSession, tables_dir: str, warehouse: str
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream landed forecasts into the forecast table; the resulting table."""
     wh = _run_once(spark, "forecast", tables_dir, warehouse, checkpoint_dir, max_files_per_trigger)
-    return wh.contract_view("weather_forecast")
+    return wh.public_view("weather_forecast")

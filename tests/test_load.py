@@ -40,7 +40,7 @@ def test_etl_run_and_rerun(spark):
     wh_dir = fresh_dir(spark, "test-warehouse")
     first = {r["target"]: r for r in etl_run(spark, root, wh_dir).collect()}
     wh = Warehouse(spark, wh_dir)
-    current = wh.contract_view("weather_current")
+    current = wh.public_view("weather_current")
     assert_same_rows(current.drop("id"), duck(root), EXPECTED_CURRENT)
     stored = WeatherTables(spark, root).weather_current.select(
         "id", F.col("city_id").alias("s_city"), F.col("ts_utc").alias("s_ts"))
@@ -54,7 +54,7 @@ def test_etl_run_and_rerun(spark):
         assert second[target]["n_inserted"] == 0
         assert second[target]["n_updated"] == first[target]["n_batch_keys"]
         assert second[target]["n_rejected"] == first[target]["n_rejected"]
-    again = sorted(map(tuple, wh.contract_view("weather_current").collect()), key=repr)
+    again = sorted(map(tuple, wh.public_view("weather_current").collect()), key=repr)
     assert again == before
 
 

@@ -8,7 +8,7 @@ from isotherm.plans.catalog import seed_lines
 from isotherm.sources.seed import read_seed_csv
 
 
-def test_csv_seed_lines_and_verdicts(spark):
+def test_csv_seed_lines_and_outcomes(spark):
     # A made-up seed file with a repeated line, a blank name and a missing coordinate.
     folder = tempfile.mkdtemp(prefix="seed-")
     with open(f"{folder}/cities_seed.csv", "w", encoding="utf-8") as fh:

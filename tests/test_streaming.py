@@ -43,7 +43,7 @@ def test_stream_restart_equals_batch(spark):
                          max_files_per_trigger=1, available_now=True)
         q.awaitTermination()
         assert q.exception() is None
-    streamed = wh.contract_view("weather_current").drop("id")
+    streamed = wh.public_view("weather_current").drop("id")
     batch = ingest_current(spark, root).drop("id")
     assert streamed.exceptAll(batch).count() == 0
     assert batch.exceptAll(streamed).count() == 0
@@ -55,10 +55,10 @@ def test_replayed_micro_batch_changes_nothing(spark):
     wh = Warehouse(spark, fresh_dir(spark, "replay-wh"))
     wh.create_tables(snapshot=t)
     load_current(wh, t.current_payloads, batch_label="epoch-0")
-    once = wh.contract_view("weather_current")
+    once = wh.public_view("weather_current")
     once_rows = once.collect()
     load_current(wh, t.current_payloads, batch_label="epoch-0")
-    twice = wh.contract_view("weather_current")
+    twice = wh.public_view("weather_current")
     assert sorted(map(tuple, twice.collect()), key=repr) == sorted(map(tuple, once_rows), key=repr)
 
 
@@ -95,7 +95,7 @@ def test_forecast_stream_in_any_order_equals_batch(spark):
         q.awaitTermination()
         assert q.exception() is None
     from isotherm.plans.load import ingest_forecast
-    streamed = wh.contract_view("weather_forecast").drop("id")
+    streamed = wh.public_view("weather_forecast").drop("id")
     batch = ingest_forecast(spark, root).drop("id")
     assert streamed.exceptAll(batch).count() == 0
     assert batch.exceptAll(streamed).count() == 0
