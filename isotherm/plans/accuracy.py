@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.rounding import round_half_even
 from isotherm.functions.timecols import add_hours
-from isotherm.plans.exports import count_csv_rows, write_csv
+from isotherm.plans.exports import write_csv
 from isotherm.session import fresh_dir
 from isotherm.sources.tables import WeatherTables
 
@@ -252,8 +252,7 @@ def business_report(spark: SparkSession, predictions: DataFrame, current: DataFr
         out = []
         for name, df in reports.items():
             path = f"{out_dir.rstrip('/')}/{name}.csv"
-            write_csv(df, path)
-            out.append((name, count_csv_rows(spark, path)))
+            out.append((name, write_csv(df, path)))
     finally:
         pairs.unpersist()
     return spark.createDataFrame(out, schema)

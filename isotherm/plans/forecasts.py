@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.rounding import EXACT_MEAN_SQL, mean_half_away, round_half_away
 from isotherm.operators.asof import nearest_in_time
-from isotherm.plans.exports import count_csv_rows, write_csv
+from isotherm.plans.exports import write_csv
 from isotherm.session import fresh_dir
 from isotherm.sources.tables import WeatherTables
 
@@ -149,8 +149,7 @@ def quick_report(spark: SparkSession, t: WeatherTables, out_dir: str) -> DataFra
     out = []
     for name, df in reports.items():
         path = f"{out_dir.rstrip('/')}/{name}.csv"
-        write_csv(df, path)
-        out.append((name, count_csv_rows(spark, path)))
+        out.append((name, write_csv(df, path)))
     return spark.createDataFrame(out, "report STRING, n_rows BIGINT")
 
 

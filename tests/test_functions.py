@@ -70,3 +70,16 @@ def test_mean_is_exact_before_rounding(spark):
     df = spark.createDataFrame(rows, "k INT, x DOUBLE").repartition(7)
     got = {r["k"]: r["m"] for r in df.groupBy("k").agg(mean_half_away("x", 2).alias("m")).collect()}
     assert got == {1: 1.01, 2: 10.14}
+
+
+def test_csv_export_counts_what_it_writes(spark):
+    import tempfile
+    from isotherm.plans.exports import count_csv_rows, write_csv
+    # Made-up rows with a quote, a comma and Polish text.
+    df = spark.createDataFrame([(1, 'say "hi", then', "śnieg"), (2, None, "mgła")],
+                               "k INT, a STRING, b STRING")
+    path = tempfile.mkdtemp(prefix="csv-") + "/out.csv"
+    assert write_csv(df, path) == 2
+    assert count_csv_rows(spark, path) == 2
+    back = spark.read.option("header", True).option("escape", '"').csv(path).orderBy("k").collect()
+    assert back[0]["a"] == 'say "hi", then' and back[1]["b"] == "mgła"
