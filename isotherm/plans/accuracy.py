@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.rounding import round_half_even
 from isotherm.functions.timecols import add_hours
-from isotherm.plans.exports import write_csv
+from isotherm.plans.exports import write_csv, write_reports
 from isotherm.session import fresh_dir
 from isotherm.sources.tables import WeatherTables
 
@@ -249,10 +249,7 @@ def business_report(spark: SparkSession, predictions: DataFrame, current: DataFr
                 F.asc_nulls_last("city_id"), F.asc_nulls_last("ts_utc"),
                 F.asc_nulls_last("horizon_h")),
         }
-        out = []
-        for name, df in reports.items():
-            path = f"{out_dir.rstrip('/')}/{name}.csv"
-            out.append((name, write_csv(df, path)))
+        out = write_reports(reports, out_dir)
     finally:
         pairs.unpersist()
     return spark.createDataFrame(out, schema)

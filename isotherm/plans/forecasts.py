@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.rounding import EXACT_MEAN_SQL, mean_half_away, round_half_away
 from isotherm.operators.asof import nearest_in_time
-from isotherm.plans.exports import write_csv
+from isotherm.plans.exports import write_csv, write_reports
 from isotherm.session import fresh_dir
 from isotherm.sources.tables import WeatherTables
 
@@ -146,11 +146,7 @@ def quick_report(spark: SparkSession, t: WeatherTables, out_dir: str) -> DataFra
         "export_weather_wind": windiest_slots(t.weather_forecast, t.cities).orderBy("rank"),
         "export_weather_predictions": prediction_audit(t.weather_predictions, t.cities),
     }
-    out = []
-    for name, df in reports.items():
-        path = f"{out_dir.rstrip('/')}/{name}.csv"
-        out.append((name, write_csv(df, path)))
-    return spark.createDataFrame(out, "report STRING, n_rows BIGINT")
+    return spark.createDataFrame(write_reports(reports, out_dir), "report STRING, n_rows BIGINT")
 
 
 def quick_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
