@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.rounding import round_half_even
 from isotherm.functions.timecols import add_hours
+from isotherm.operators.positions import with_position
 from isotherm.plans.exports import write_csv, write_reports
 from isotherm.session import fresh_dir
 from isotherm.sources.tables import WeatherTables
@@ -342,3 +343,53 @@ SELECT model_name, horizon_h, CAST(ts_utc + horizon_h * INTERVAL 1 HOUR AS DATE)
        count(*) AS n_pairs, avg(abs_err) AS mae
 FROM e WHERE abs_err IS NOT NULL GROUP BY 1, 2, 3
 """
+
+
+def heat_risk_ranking(predictions: DataFrame, cities: DataFrame,
+                      heat: float = HEAT_ALERT_AT_OR_ABOVE,
+                      cold: float = COLD_ALERT_AT_OR_BELOW) -> DataFrame:
+    """Cities ranked by heat alerts in their latest scoring run.
+
+    A city's latest run is its predictions with the greatest write time.
+    Cities rank by heat alerts, then by the highest predicted temperature,
+    then by id.  The latest write time comes from an aggregate joined back
+    (adaptive execution splits a skewed join key), and the rank from range
+    partitioning, so no step holds a whole city or all cities in one task.
+    """
+    preds = predictions.where(F.col("city_id").isNotNull() & F.col("pred_temp_c").isNotNull())
+    latest = preds.groupBy("city_id").agg(F.max("created_at").alias("created_at"))
+    run = preds.join(latest, ["city_id", "created_at"])
+    p = F.col("pred_temp_c")
+    per_city = (run.groupBy("city_id")
+                .agg(F.max("created_at").alias("run_at"), F.count("*").alias("n_predictions"),
+                     F.count_if(p >= F.lit(heat)).alias("heat_alerts"),
+                     F.count_if(p <= F.lit(cold)).alias("frost_alerts"),
+                     F.max(p).alias("max_pred_temp_c"))
+                .join(cities.select("city_id", F.col("name").alias("city"), "country"),
+                      "city_id", "left")
+                .withColumn("_neg_heat", -F.col("heat_alerts"))
+                .withColumn("_neg_max", -F.col("max_pred_temp_c")))
+    ranked = with_position(per_city, ["_neg_heat", "_neg_max", "city_id"], "rank")
+    return ranked.select((F.col("rank") + 1).alias("rank"), "city_id", "city", "country", "run_at",
+                         "n_predictions", "heat_alerts", "frost_alerts", "max_pred_temp_c")
+
+
+def city_heat_risk_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily warning list: cities ranked by heat alerts in their latest run."""
+    t = WeatherTables(spark, tables_dir)
+    return heat_risk_ranking(t.weather_predictions, t.cities)
+
+
+CITY_HEAT_RISK_RANKING_SQL = """
+WITH p AS (SELECT * FROM weather_predictions WHERE city_id IS NOT NULL AND pred_temp_c IS NOT NULL),
+     l AS (SELECT city_id, max(created_at) AS created_at FROM p GROUP BY 1),
+     r AS (SELECT p.* FROM p JOIN l USING (city_id, created_at)),
+     c AS (SELECT city_id, max(created_at) AS run_at, count(*) AS n_predictions,
+                  count(*) FILTER (WHERE pred_temp_c >= 28) AS heat_alerts,
+                  count(*) FILTER (WHERE pred_temp_c <= 0) AS frost_alerts,
+                  max(pred_temp_c) AS max_pred_temp_c
+           FROM r GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY heat_alerts DESC, max_pred_temp_c DESC, c.city_id) AS BIGINT) AS rank,
+       c.city_id, ci.name AS city, ci.country, run_at, n_predictions, heat_alerts, frost_alerts, max_pred_temp_c
+FROM c LEFT JOIN cities ci ON ci.city_id = c.city_id
+"""
