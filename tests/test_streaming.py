@@ -99,3 +99,45 @@ def test_forecast_stream_in_any_order_equals_batch(spark):
     batch = ingest_forecast(spark, root).drop("id")
     assert streamed.exceptAll(batch).count() == 0
     assert batch.exceptAll(streamed).count() == 0
+
+
+def test_landing_rate_replay_does_not_double_count(spark):
+    from isotherm.streaming.summaries import LandingRate, STREAM_PAYLOAD_RATE_SQL
+    root = data_dir("odd")
+    payloads = WeatherTables(spark, root).current_payloads
+    monitor = LandingRate(spark, fresh_dir(spark, "rate"))
+    monitor.prepare()
+    first = payloads.where(F.hour("fetched_at") < 12)
+    second = payloads.where((F.hour("fetched_at") >= 12) | F.col("fetched_at").isNull())
+    monitor.merge_batch(first, 0)
+    monitor.merge_batch(second, 1)
+    monitor.merge_batch(second, 1)
+    assert_same_rows(monitor.rates(), duck(root), STREAM_PAYLOAD_RATE_SQL)
+
+
+def test_alert_stream_over_restarts_equals_batch(spark):
+    from isotherm.sources.payloads import prediction_stream
+    from isotherm.streaming.summaries import STREAM_ALERTS_BY_DAY_SQL, ALERTS, start_alerts
+    from isotherm.operators.merge import PART_COL, read_partitioned
+    root = data_dir("odd")
+    preds = WeatherTables(spark, root).weather_predictions
+    staging = tempfile.mkdtemp(prefix="preds-src-")
+    _land(spark, preds.withColumnRenamed("created_at", "fetched_at").withColumn("body", F.lit("")),
+          staging, 3)
+    landing = tempfile.mkdtemp(prefix="preds-")
+    for w in sorted(os.listdir(staging)):
+        (spark.read.parquet(os.path.join(staging, w)).drop("body")
+         .withColumnRenamed("fetched_at", "created_at")
+         .write.parquet(os.path.join(landing, w)))
+    table = fresh_dir(spark, "alerts") + "/alerts.parquet"
+    checkpoint = fresh_dir(spark, "alerts-ckpt")
+    waves = sorted(os.listdir(landing))
+    visible = tempfile.mkdtemp(prefix="preds-visible-")
+    for w in waves:
+        os.rename(os.path.join(landing, w), os.path.join(visible, w))
+        q = start_alerts(spark, prediction_stream(spark, visible + "/*"), table, checkpoint,
+                         available_now=True)
+        q.awaitTermination()
+        assert q.exception() is None
+    result = read_partitioned(spark, table, ALERTS).drop(PART_COL)
+    assert_same_rows(result, duck(root), STREAM_ALERTS_BY_DAY_SQL)
