@@ -77,7 +77,8 @@ def nearest_in_time(left: DataFrame, right: DataFrame, keys: list[str],
     # One window pass per direction inside each (key, bucket).  At equal
     # times right rows sort before left rows, so an exact match is found in
     # both directions.
-    l_side = l.select(*[F.col(c) for c in lcols], "_t", "_b", F.lit(None).cast(r.schema["_r"].dataType).alias("_r"),
+    no_right = F.lit(None).cast(r.schema["_r"].dataType)
+    l_side = l.select(*[F.col(c) for c in lcols], "_t", "_b", no_right.alias("_r"),
                       F.lit(1).alias("_side"))
     r_side = r.unionByName(carried).withColumn("_side", F.lit(0))
     for c in lcols:
