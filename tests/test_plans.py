@@ -56,3 +56,14 @@ def test_filters_and_columns_reach_the_scan(spark):
     plan = plan_text(avg_temp_7d(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(ts_utc), GreaterThanOrEqual(ts_utc,2024-03-18T00:00)]" in plan
     assert "ReadSchema: struct<city_id:bigint,ts_utc:timestamp_ntz,temp_c:double>" in plan
+
+
+def test_nearest_join_windows_are_bucketed_by_day(spark):
+    import re
+    from isotherm.plans.training import nearest_forecast
+    plan = plan_text(nearest_forecast(spark, data_dir("sf0.001")))
+    windows = [line for line in plan.splitlines() if "Window [last(_r" in line]
+    assert len(windows) == 2
+    for line in windows:
+        # The window over observations is partitioned by city and day bucket.
+        assert re.search(r"windowspecdefinition\(city_id#\d+L?, _b#\d+L?, _t", line), line
