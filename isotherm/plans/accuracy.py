@@ -345,6 +345,17 @@ FROM e WHERE abs_err IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
+def latest_run(predictions: DataFrame) -> DataFrame:
+    """Each city's non-missing predictions from its latest write time.
+
+    The latest write time is an aggregate joined back on (city, write time);
+    adaptive execution splits that join key if one run is very large.
+    """
+    preds = predictions.where(F.col("city_id").isNotNull() & F.col("pred_temp_c").isNotNull())
+    latest = preds.groupBy("city_id").agg(F.max("created_at").alias("created_at"))
+    return preds.join(latest, ["city_id", "created_at"])
+
+
 def heat_risk_ranking(predictions: DataFrame, cities: DataFrame,
                       heat: float = HEAT_ALERT_AT_OR_ABOVE,
                       cold: float = COLD_ALERT_AT_OR_BELOW) -> DataFrame:
@@ -356,9 +367,7 @@ def heat_risk_ranking(predictions: DataFrame, cities: DataFrame,
     (adaptive execution splits a skewed join key), and the rank from range
     partitioning, so no step holds a whole city or all cities in one task.
     """
-    preds = predictions.where(F.col("city_id").isNotNull() & F.col("pred_temp_c").isNotNull())
-    latest = preds.groupBy("city_id").agg(F.max("created_at").alias("created_at"))
-    run = preds.join(latest, ["city_id", "created_at"])
+    run = latest_run(predictions)
     p = F.col("pred_temp_c")
     per_city = (run.groupBy("city_id")
                 .agg(F.max("created_at").alias("run_at"), F.count("*").alias("n_predictions"),
@@ -393,3 +402,35 @@ SELECT CAST(row_number() OVER (ORDER BY heat_alerts DESC, max_pred_temp_c DESC,
        c.city_id, ci.name AS city, ci.country, run_at, n_predictions, heat_alerts, frost_alerts, max_pred_temp_c
 FROM c LEFT JOIN cities ci ON ci.city_id = c.city_id
 """
+
+
+def frost_outlook_table(predictions: DataFrame, cold: float = COLD_ALERT_AT_OR_BELOW) -> DataFrame:
+    """Per city with frost in its latest run: how much, when and how cold.
+
+    Target time is base time plus horizon.  Cities whose latest run predicts
+    no frost are absent.
+    """
+    target = add_hours("ts_utc", F.col("horizon_h").cast("int"))
+    frost = latest_run(predictions).where(F.col("pred_temp_c") <= F.lit(cold))
+    return (frost.withColumn("target_ts", target).groupBy("city_id")
+            .agg(F.max("created_at").alias("run_at"), F.count("*").alias("n_frost"),
+                 F.min("target_ts").alias("first_frost_target"),
+                 F.max("target_ts").alias("last_frost_target"),
+                 F.min("pred_temp_c").alias("min_pred_temp_c")))
+
+
+def frost_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Road and crop frost warning: frost predicted by each city's latest run."""
+    return frost_outlook_table(WeatherTables(spark, tables_dir).weather_predictions)
+
+
+FROST_OUTLOOK_SQL = """
+WITH p AS (SELECT * FROM weather_predictions WHERE city_id IS NOT NULL AND pred_temp_c IS NOT NULL),
+     l AS (SELECT city_id, max(created_at) AS created_at FROM p GROUP BY 1),
+     r AS (SELECT p.* FROM p JOIN l USING (city_id, created_at) WHERE p.pred_temp_c <= 0)
+SELECT city_id, max(created_at) AS run_at, count(*) AS n_frost,
+       min(ts_utc + horizon_h * INTERVAL 1 HOUR) AS first_frost_target,
+       max(ts_utc + horizon_h * INTERVAL 1 HOUR) AS last_frost_target,
+       min(pred_temp_c) AS min_pred_temp_c
+FROM r GROUP BY 1
+"""
