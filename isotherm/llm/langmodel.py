@@ -170,11 +170,11 @@ def train_mixer(vocabulary: DataFrame, n_words: int) -> Mixer:
 
     The tables have a fixed size, so what reaches the driver does not grow with the corpus.
     """
-    rows = (vocabulary.mapInArrow(_count_bits, "slot long, zeros double, ones double")
-            .groupBy("slot").agg(F.sum("zeros"), F.sum("ones")).toPandas().to_numpy(np.float64))
+    rows = (vocabulary.mapInArrow(_count_bits, "slot long, zeros double, ones double").groupBy("slot")
+            .agg(F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones"))
+            .select(F.col("slot").cast("int"), "zeros", "ones").toArrow())
     zeros, ones = np.zeros((2, len(PREDICTORS) * SLOTS), np.float32)
-    slots = rows[:, 0].astype(np.int64)
-    zeros[slots], ones[slots] = rows[:, 1], rows[:, 2]
+    zeros[rows["slot"]], ones[rows["slot"]] = rows["zeros"], rows["ones"]
     mixer = Mixer(zeros, ones)
     drawn = vocabulary.where(share_sampled(WEIGHT_WORDS, F.lit(n_words), "word")).orderBy(F.xxhash64("word"), "word")
     mixer.learn([bytes(row["word"]) for row in drawn.select("word").collect()])
