@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from isotherm.llm.folds import held_out, share_sampled
 from isotherm.llm.words import mix
-from isotherm.session import shared_dir
+from isotherm.session import fresh_dir
 
 #: Slots of each predictor's table, and of all tables together.
 SLOT_BITS = 19
@@ -181,6 +181,13 @@ def train_mixer(vocabulary: DataFrame, n_words: int) -> Mixer:
     return mixer
 
 
+def written(table: DataFrame, name: str) -> DataFrame:
+    """The table as compressed files in the shared folder, which cuts its lineage."""
+    path = fresh_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     """Log10 probability of every text, by the model and by word frequency alone.
 
@@ -190,14 +197,13 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     learned from), ``train_tokens``, ``base_score`` (by frequency), ``score`` (by the model)
     and ``bits_per_byte`` of the model.  A null text is empty: it has just its end.
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
     rows = docs.select("doc_id", "text", (~F.coalesce(learn_from, F.lit(False))).alias("held_out"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = int(total // GROUP_BYTES) + 1
     grouped = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)))
-    counted = grouped.groupBy("group").applyInArrow(_count_words, "group long, word binary, n long").checkpoint()
-    vocabulary = counted.groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    counted = grouped.groupBy("group").applyInArrow(_count_words, "group long, word binary, n long")
+    counted = written(counted, "words-by-group")
+    vocabulary = written(counted.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
     known = vocabulary.where("n > 0")
     distinct, tokens, once = known.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1)).first()
     spelled = min(max(once / max(tokens, 1), 1e-6), 1 - 1e-6) if tokens else 1.0

@@ -10,8 +10,8 @@ each is paired with the bucket's smallest id only, never with all others.  The
 packed signatures give a similarity corrected for chance agreement of eight-bit
 values; pairs that may reach the threshold are confirmed on their whole sets.
 Members not linked to their bucket's smallest id are then compared with the rest
-of the bucket, in blocks, unless they are in its group already, so no link found
-by the bands is lost.  At the default threshold the bands miss a pair with
+of the bucket, block against block and by longer signatures, unless they are in its
+group already, so no link found by the bands is lost.  At the default threshold the bands miss a pair with
 probability below 0.00001.
 """
 
@@ -31,11 +31,10 @@ from isotherm.session import shared_dir
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 20, 5
-BLOCK_ROWS = 1000
-#: How far below the threshold an estimate may lie: five standard errors of BANDS * ROWS samples.
-SLACK = 0.2
+#: Minima per document for comparing the rest of a bucket, and documents per block there.
+LONG_SIGNATURE, BLOCK_ROWS = 512, 250
 
-_seeds = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
+_seeds = mix(np.arange(1, 2 * LONG_SIGNATURE + 1, dtype=np.uint64))
 _FACTORS = (_seeds[::2] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (_seeds[1::2] >> np.uint64(32)).astype(np.uint32)
 
@@ -47,16 +46,29 @@ def _sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield row, *shingle_hashes(word_hashes(data, starts, ends), bounds, SHINGLE_WORDS)
 
 
+def _minima(hashes: np.ndarray, at: np.ndarray, samples: int) -> np.ndarray:
+    """Low eight bits of ``samples`` minima per text."""
+    full = np.flatnonzero(np.diff(at))
+    minima = np.zeros((len(at) - 1, samples), np.uint8)
+    if len(full):
+        high = (hashes >> np.uint64(32)).astype(np.uint32)
+        for k, (factor, shift) in enumerate(zip(_FACTORS[:samples], _SHIFTS)):
+            minima[full, k] = np.minimum.reduceat(high * factor + shift, at[full]) & np.uint32(255)
+    return minima
+
+
+def _sign_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        packed = [row.tobytes() for _, hashes, at in _sets(batch.column(1))
+                  for row in _minima(hashes, at, LONG_SIGNATURE)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["id", "signature"])
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, digests, signatures = [], [], []
         for _, hashes, at in _sets(batch.column(1)):
-            full = np.flatnonzero(np.diff(at))
-            minima = np.zeros((len(at) - 1, BANDS * ROWS), np.uint8)
-            if len(full):
-                high = (hashes >> np.uint64(32)).astype(np.uint32)
-                for k, (factor, shift) in enumerate(zip(_FACTORS, _SHIFTS)):
-                    minima[full, k] = np.minimum.reduceat(high * factor + shift, at[full]) & np.uint32(255)
+            minima = _minima(hashes, at, BANDS * ROWS)
             for k, (i, j) in enumerate(zip(at[:-1], at[1:])):
                 own = np.unique(hashes[i:j])
                 sizes.append(len(own))
@@ -83,11 +95,18 @@ def similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ((a == b).mean(axis=-1) - chance) / (1 - chance)
 
 
+def lowest_estimate(threshold: float, samples: int) -> float:
+    """The estimate that a pair at the threshold exceeds but for one case in a million."""
+    return threshold - 5 * (threshold * (1 - threshold) / samples) ** 0.5
+
+
 def _likely(threshold: float):
+    least = lowest_estimate(threshold, BANDS * ROWS)
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                close = similarity(_matrix(batch.column("sa")), _matrix(batch.column("sb"))) >= threshold - SLACK
+                close = similarity(_matrix(batch.column("sa")), _matrix(batch.column("sb"))) >= least
                 yield batch.select(["a", "b"]).filter(pa.array(close))
     return keep
 
@@ -123,20 +142,23 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, threshold_pct: int) -> DataFra
 
 
 def _across(threshold: float):
-    """Compares a row with a block of its bucket; keeps likely pairs of different groups."""
+    """Compares two blocks of a bucket; keeps likely pairs of different groups."""
+    least = lowest_estimate(threshold, LONG_SIGNATURE)
+
+    def unpack(members: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return (np.array([m["id"] for m in members]), np.array([m["component"] for m in members]),
+                np.frombuffer(b"".join(m["signature"] for m in members), np.uint8).reshape(len(members), -1))
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = [], []
-            for row in batch.to_pylist():
-                ids = np.array([m["id"] for m in row["members"]])
-                groups = np.array([m["component"] for m in row["members"]])
-                others = np.frombuffer(b"".join(m["signature"] for m in row["members"]),
-                                       np.uint8).reshape(len(ids), -1)
-                own = np.frombuffer(row["signature"], np.uint8)
-                near = ids[(groups != row["component"]) & (similarity(own, others) >= threshold - SLACK)]
-                a += np.minimum(near, row["id"]).tolist()
-                b += np.maximum(near, row["id"]).tolist()
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+            a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for left, right in zip(batch.column("unlinked"), batch.column("members")):
+                others, groups, theirs = unpack(right.as_py())
+                for own, group, signature in zip(*unpack(left.as_py())):
+                    near = others[(groups != group) & (similarity(signature, theirs) >= least)]
+                    a.append(np.minimum(near, own))
+                    b.append(np.maximum(near, own))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
     return keep
 
 
@@ -176,13 +198,18 @@ def near_duplicate_groups(docs: DataFrame, threshold_pct: int = 85) -> DataFrame
                .withColumn("component", F.coalesce("component", "id")))
     apart = (grouped.groupBy("band", "part").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("band", "part"))
-    rest = grouped.join(apart, ["band", "part"]).join(nodes, "id").checkpoint()
-    blocks = (rest.groupBy("band", "part", F.pmod(F.hash("id"), F.ceil(F.col("n") / BLOCK_ROWS)).alias("block"))
-              .agg(F.collect_list(F.struct("id", "component", "signature")).alias("members")))
+    rest = grouped.join(apart, ["band", "part"]).checkpoint()
+    long = (docs.select(F.col("doc_id").alias("id"), "text").join(rest.select("id").distinct(), "id", "left_semi")
+            .mapInArrow(_sign_long, "id long, signature binary").dropDuplicates(["id"]).checkpoint())
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        block = F.pmod(F.hash("id"), F.ceil(F.col("n") / BLOCK_ROWS)).alias("block")
+        return (rows.join(long, "id").groupBy("band", "part", block)
+                .agg(F.collect_list(F.struct("id", "component", "signature")).alias(name)).drop("block"))
+
     unlinked = rest.join(links.select("a", F.col("b").alias("id")), ["a", "id"], "left_anti")
-    more = (unlinked.select("band", "part", "id", "component", "signature").join(blocks, ["band", "part"])
-            .select("id", "component", "signature", "members")
-            .mapInArrow(_across(threshold), "a long, b long").distinct().checkpoint())
+    more = (blocks(unlinked, "unlinked").join(blocks(rest, "members"), ["band", "part"])
+            .select("unlinked", "members").mapInArrow(_across(threshold), "a long, b long").distinct().checkpoint())
     if not more.isEmpty():
         groups = connected_components(links.unionAll(_confirmed(more, docs, threshold_pct)))
 
