@@ -15,6 +15,7 @@ use the submitted session and its settings.
 from __future__ import annotations
 
 import argparse
+import os
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,8 @@ def _session() -> SparkSession:
     active = SparkSession.getActiveSession()
     if active is not None:
         return active
+    if "PYSPARK_GATEWAY_PORT" in os.environ:  # set by spark-submit, which brings master and settings
+        return SparkSession.builder.getOrCreate()
     from isotherm.session import local_session
     return local_session()
 

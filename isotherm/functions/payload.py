@@ -32,6 +32,11 @@ def has_key(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant").isNotNull()
 
 
+def null_at(v: Column, path: str) -> Column:
+    """True when ``path`` exists and holds JSON null."""
+    return F.coalesce(F.schema_of_variant(F.try_variant_get(v, path, "variant")) == "VOID", F.lit(False))
+
+
 def integer_at(v: Column, path: str) -> Column:
     """The value at ``path`` when it is a JSON integer, else NULL."""
     kind = F.schema_of_variant(F.try_variant_get(v, path, "variant"))

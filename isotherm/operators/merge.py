@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from isotherm.session import path_exists, remove_own_dir, write_text
+from isotherm.session import matching_paths, path_exists, remove_own_dir, write_text
 
 PART_COL = "part_date"
 
@@ -147,6 +147,31 @@ def upsert(spark: SparkSession, path: str, schema: T.StructType, batch: DataFram
         batch.unpersist()
 
 
+def _replace_partitions(spark: SparkSession, path: str, schema: T.StructType, staging: str) -> None:
+    """Put the staged rows in place of the dates that they cover."""
+    staged = spark.read.schema(T.StructType(schema.fields + [T.StructField(PART_COL, T.DateType())])).parquet(staging)
+    (by_partition(staged, PART_COL)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PART_COL).parquet(path))
+
+
+def finish_interrupted(spark: SparkSession, path: str, schema: T.StructType) -> int:
+    """Complete merges that stopped while partitions were being replaced.
+
+    Staged rows are marked ready once complete and done once in place.  Ready rows that
+    are not done are put in place again, which gives the same table however far the
+    interrupted merge had come.  Returns how many merges were completed.
+    """
+    finished = 0
+    for mark in matching_paths(spark, f"{path.rstrip('/')}_staging_*/_ready"):
+        staging = mark.rpartition("/")[0]
+        if not path_exists(spark, f"{staging}/_done"):
+            _replace_partitions(spark, path, schema, staging)
+            write_text(spark, f"{staging}/_done", "")
+            finished += 1
+    return finished
+
+
 def _upsert(spark, path, schema, batch, keys, time_col, value_cols, id_col, batch_wins,
             null_safe) -> MergeCounts:
     # Touched dates: one per calendar day in the batch, a short list.
@@ -154,6 +179,7 @@ def _upsert(spark, path, schema, batch, keys, time_col, value_cols, id_col, batc
              .where(F.col("d").isNotNull()).distinct().collect()]
     if not dates:
         return MergeCounts()
+    finish_interrupted(spark, path, schema)
     table = read_partitioned(spark, path, schema)
     touched = table.where(F.col(PART_COL).isin(dates)).drop(PART_COL)
     first_new_id: Column | int = 1
@@ -178,9 +204,8 @@ def _upsert(spark, path, schema, batch, keys, time_col, value_cols, id_col, batc
         tops = [r["top"] for r in summary if r["top"] is not None]
         if tops:
             record_highest_id(spark, path, max(tops + ([top] if top is not None else [])))
-    (by_partition(staged.drop("_action"), PART_COL)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PART_COL).parquet(path))
+    write_text(spark, f"{staging}/_ready", "")
+    _replace_partitions(spark, path, schema, staging)
     remove_own_dir(spark, staging)
     ins, upd = counts.get("inserted", 0), counts.get("updated", 0)
     return MergeCounts(batch_keys=ins + upd, inserted=ins, updated=upd)

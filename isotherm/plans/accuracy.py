@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.rounding import round_half_even
 from isotherm.functions.timecols import add_hours
 from isotherm.operators.positions import with_position
-from isotherm.plans.exports import write_csv, write_reports
+from isotherm.plans.exports import export_csv, write_reports
 from isotherm.session import fresh_dir
 from isotherm.sources.tables import WeatherTables
 
@@ -59,8 +59,7 @@ def pred_vs_actual(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     t = WeatherTables(spark, tables_dir)
     report = with_actuals(t.weather_predictions, t.weather_current).orderBy(
         F.asc_nulls_last("city_id"), F.asc_nulls_last("ts_utc"), F.asc_nulls_last("horizon_h"))
-    write_csv(report, out_dir or fresh_dir(spark, "pred_vs_actual_detailed"))
-    return report
+    return export_csv(report, out_dir or fresh_dir(spark, "pred_vs_actual_detailed"))
 
 
 PRED_VS_ACTUAL_SQL = """
@@ -99,8 +98,7 @@ def accuracy_kpi(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """Forecast accuracy per city and horizon, exported as CSV."""
     report = kpi_table(_errors(spark, tables_dir)).orderBy(
         F.asc_nulls_last("city_id"), F.asc_nulls_last("horizon_h"))
-    write_csv(report, out_dir or fresh_dir(spark, "kpi_forecast_accuracy"))
-    return report
+    return export_csv(report, out_dir or fresh_dir(spark, "kpi_forecast_accuracy"))
 
 
 ACCURACY_KPI_SQL = """
@@ -156,8 +154,7 @@ def alerts_by_day(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     preds = WeatherTables(spark, tables_dir).weather_predictions
     report = daily_alerts(preds).orderBy(F.asc_nulls_last("city_id"), "date",
                                          F.asc_nulls_last("horizon_h"))
-    write_csv(report, out_dir or fresh_dir(spark, "alerts_by_day"))
-    return report
+    return export_csv(report, out_dir or fresh_dir(spark, "alerts_by_day"))
 
 
 ALERTS_BY_DAY_SQL = """

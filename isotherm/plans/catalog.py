@@ -98,7 +98,7 @@ def seed_lines(seed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     complete = (F.col("name").isNotNull() & F.col("country").isNotNull()
                 & F.col("lat").isNotNull() & F.col("lon").isNotNull() & (F.col("name") != ""))
-    first = Window.partitionBy("name", "country").orderBy("line_no")
+    first = Window.partitionBy("name", "country", "_ok").orderBy("line_no")
     marked = (seed.withColumn("_ok", complete)
               .withColumn("_dup_rank", F.when(F.col("_ok"), F.row_number().over(first))))
     reason = (F.when(~F.col("_ok"), F.lit("incomplete"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.rounding import EXACT_MEAN_SQL, mean_half_away, round_half_away
 from isotherm.operators.asof import nearest_in_time
-from isotherm.plans.exports import write_csv, write_reports
+from isotherm.plans.exports import export_csv, write_reports
 from isotherm.session import fresh_dir
 from isotherm.sources.tables import WeatherTables
 
@@ -67,8 +67,7 @@ def top_wind(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -
     """The ten windiest forecast slots, exported as CSV."""
     t = WeatherTables(spark, tables_dir)
     report = windiest_slots(t.weather_forecast, t.cities).orderBy("rank")
-    write_csv(report, out_dir or fresh_dir(spark, "export_weather_wind"))
-    return report
+    return export_csv(report, out_dir or fresh_dir(spark, "export_weather_wind"))
 
 
 TOP_WIND_SQL = """
@@ -91,8 +90,7 @@ def prediction_log(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Every stored prediction with its city name, exported as CSV."""
     t = WeatherTables(spark, tables_dir)
     report = prediction_audit(t.weather_predictions, t.cities)
-    write_csv(report, out_dir or fresh_dir(spark, "export_weather_predictions"))
-    return report
+    return export_csv(report, out_dir or fresh_dir(spark, "export_weather_predictions"))
 
 
 PREDICTION_LOG_SQL = """
@@ -120,8 +118,7 @@ def weather_timeline(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Combined timeline of observations and forecasts, exported as CSV."""
     t = WeatherTables(spark, tables_dir)
     report = timeline(t.weather_current, t.weather_forecast, t.cities).orderBy("ts")
-    write_csv(report, out_dir or fresh_dir(spark, "export_weather_detailed"))
-    return report
+    return export_csv(report, out_dir or fresh_dir(spark, "export_weather_detailed"))
 
 
 WEATHER_TIMELINE_SQL = """

@@ -82,7 +82,7 @@ def parse_forecast(payloads: DataFrame) -> DataFrame:
     s = F.col("_s")
     ok = F.col("_ok")
     reason = (F.when(~ok, F.lit("malformed"))
-              .when(P.integer_at(s, "$.dt").isNull(), F.lit("missing_dt"))
+              .when(P.integer_at(s, "$.dt").isNull() & ~P.null_at(s, "$.dt"), F.lit("missing_dt"))
               .when(~P.has_key(s, "$.main.temp"), F.lit("missing_temp")))
     fields = [F.when(ok, c) for c in P.forecast_fields(s)]
     names = [n for n, _ in _FORECAST_TYPES]
@@ -154,7 +154,8 @@ def newest_forecast_slots(rows: DataFrame) -> DataFrame:
 
 
 def forecast_batch(payloads: DataFrame, cities: DataFrame | None) -> DataFrame:
-    rows = parse_forecast(payloads).where(F.col("reason").isNull())
+    """Newest slot per key; a slot whose time is null has no key and is left out."""
+    rows = parse_forecast(payloads).where(F.col("reason").isNull() & F.col("ts_forecast_utc").isNotNull())
     if cities is not None:
         rows = rows.join(active_city_ids(cities), "city_id", "left_semi")
     return newest_forecast_slots(rows)
@@ -347,7 +348,7 @@ WITH p AS (SELECT city_id, fetched_at, body,
      s AS (SELECT city_id, fetched_at, body, i, arr[i + 1] AS s
            FROM (SELECT *, unnest(range(len(arr))) AS i FROM l))
 SELECT city_id, fetched_at, body, CAST(i AS INTEGER) AS slot_index,
-       CASE WHEN coalesce(json_type(s, '$.dt') NOT IN ('BIGINT', 'UBIGINT'), true) THEN 'missing_dt'
+       CASE WHEN coalesce(json_type(s, '$.dt') NOT IN ('BIGINT', 'UBIGINT', 'NULL'), true) THEN 'missing_dt'
             WHEN json_type(s, '$.main') IS DISTINCT FROM 'OBJECT' OR json_type(s, '$.main.temp') IS NULL
               THEN 'missing_temp' END AS reason,
        TIMESTAMP '1970-01-01' + to_seconds(TRY_CAST(json_extract_string(s, '$.dt') AS BIGINT)) AS ts_forecast_utc,

@@ -18,7 +18,7 @@ from isotherm.functions.timecols import (
     exact_seconds_between, hour_start, ntz_literal, weekday_monday0,
 )
 from isotherm.operators.runs import consecutive_day_runs, gaps_between_events
-from isotherm.plans.exports import write_csv
+from isotherm.plans.exports import export_csv
 from isotherm.session import fresh_dir
 from isotherm.sources.tables import WeatherTables
 
@@ -51,8 +51,7 @@ def heat_daily(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     """Daily heat summary, exported as CSV in dashboard order."""
     report = daily_heat(WeatherTables(spark, tables_dir).weather_current) \
         .orderBy(F.desc("day"), F.asc_nulls_last("city_id"))
-    write_csv(report, out_dir or fresh_dir(spark, "heatwave_daily_city"))
-    return report
+    return export_csv(report, out_dir or fresh_dir(spark, "heatwave_daily_city"))
 
 
 HEAT_DAILY_SQL = """

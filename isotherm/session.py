@@ -74,6 +74,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, on any Hadoop-supported file system."""
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, in order of name."""
+    fs, p = _hadoop_path(spark, pattern)
+    return sorted(status.getPath().toString() for status in fs.globStatus(p) or [])
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (staging areas only)."""
     fs, p = _hadoop_path(spark, path)

@@ -12,12 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from isotherm import schemas
+from isotherm.session import is_folder, path_exists
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType,
                 file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """New files of ``folder`` as a stream.
+
+    ``file_glob`` picks files by a pattern, or one table by its plain name.  A table
+    stored as a folder of part files is streamed from that folder.
+    """
     reader = spark.readStream.schema(schema)
+    if file_glob and not any(sign in file_glob for sign in "*?[{"):
+        table = f"{folder.rstrip('/')}/{file_glob}"
+        if not path_exists(spark, table):
+            raise FileNotFoundError(f"nothing to stream at {table}")
+        if is_folder(spark, table):
+            folder, file_glob = table, None
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import types as T
 
+from isotherm.operators import merge
 from isotherm.operators.merge import create_table_if_absent, read_partitioned, upsert
 
 SCHEMA = T.StructType([
@@ -98,3 +100,27 @@ def test_new_ids_continue_from_the_recorded_highest_id(spark):
         new = set(ids) - seen
         assert len(new) == 4 and min(new) > max(seen)
         seen |= new
+
+
+def test_interrupted_merge_is_completed(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="merge-") + "/t.parquet"
+    stored = spark.createDataFrame([(1, 1, at(0), 5.0, 80), (2, 1, at(1, day=2), 6.0, 70)], SCHEMA)
+    create_table_if_absent(spark, path, SCHEMA, "ts_utc", stored)
+    batch = spark.createDataFrame([(1, at(3), 7.0, 1), (1, at(3, day=2), 8.0, 2)],
+                                  "city_id BIGINT, ts_utc TIMESTAMP_NTZ, temp_c DOUBLE, humidity_pct INT")
+    whole = merge._replace_partitions
+
+    def stop_half_way(session, table_path, schema, staging):
+        # The first date is gone and nothing has taken its place yet.
+        merge.remove_own_dir(session, f"{table_path}/part_date=2024-01-01")
+        raise RuntimeError("lost")
+
+    args = (["city_id", "ts_utc"], "ts_utc", ["temp_c", "humidity_pct"])
+    monkeypatch.setattr(merge, "_replace_partitions", stop_half_way)
+    with pytest.raises(RuntimeError):
+        upsert(spark, path, SCHEMA, batch, *args)
+    monkeypatch.setattr(merge, "_replace_partitions", whole)
+    upsert(spark, path, SCHEMA, batch, *args)
+    assert {k: v[1] for k, v in table(spark, path).items()} == {
+        (1, at(0)): 5.0, (1, at(3)): 7.0, (1, at(1, day=2)): 6.0, (1, at(3, day=2)): 8.0}
+    assert merge.finish_interrupted(spark, path, SCHEMA) == 0

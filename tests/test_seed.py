@@ -26,3 +26,11 @@ def test_csv_seed_lines_and_outcomes(spark):
     assert got == [(1, "Gdańsk", 2), (2, " Łódź ", 3), (3, "gdańsk", 7)]
     assert sorted((r["line_no"], r["reason"]) for r in rejected.collect()) == [
         (4, "duplicate_name_country"), (5, "incomplete"), (6, "incomplete")]
+
+
+def test_incomplete_line_does_not_block_a_later_complete_one(spark):
+    seed = spark.createDataFrame([(2, "Opole", "PL", None, 17.9), (3, "Opole", "PL", 50.7, 17.9)],
+                                 "line_no BIGINT, name STRING, country STRING, lat DOUBLE, lon DOUBLE")
+    accepted, rejected = seed_lines(seed)
+    assert [(r["city_id"], r["line_no"]) for r in accepted.collect()] == [(1, 3)]
+    assert [(r["line_no"], r["reason"]) for r in rejected.collect()] == [(2, "incomplete")]
