@@ -141,8 +141,16 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, threshold_pct: int) -> DataFra
             .mapInArrow(_confirm(threshold_pct), "a long, b long").checkpoint())
 
 
+def _first_band(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The first band on whose rows a signature agrees with each of others."""
+    return (a == b)[:, :BANDS * ROWS].reshape(len(b), BANDS, ROWS).all(axis=2).argmax(axis=1)
+
+
 def _across(threshold: float):
-    """Compares two blocks of a bucket; keeps likely pairs of different groups."""
+    """Compares two blocks of a bucket; keeps likely pairs of different groups.
+
+    A pair that meets in several bands is kept in the first of them only.
+    """
     least = lowest_estimate(threshold, LONG_SIGNATURE)
 
     def unpack(members: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -152,10 +160,12 @@ def _across(threshold: float):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for left, right in zip(batch.column("unlinked"), batch.column("members")):
+            for band, left, right in zip(batch.column("band").to_pylist(), batch.column("unlinked"),
+                                         batch.column("members")):
                 others, groups, theirs = unpack(right.as_py())
                 for own, group, signature in zip(*unpack(left.as_py())):
-                    near = others[(groups != group) & (similarity(signature, theirs) >= least)]
+                    near = others[(groups != group) & (similarity(signature, theirs) >= least)
+                                  & (_first_band(signature, theirs) == band)]
                     a.append(np.minimum(near, own))
                     b.append(np.maximum(near, own))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
@@ -209,7 +219,7 @@ def near_duplicate_groups(docs: DataFrame, threshold_pct: int = 85) -> DataFrame
 
     unlinked = rest.join(links.select("a", F.col("b").alias("id")), ["a", "id"], "left_anti")
     more = (blocks(unlinked, "unlinked").join(blocks(rest, "members"), ["band", "part"])
-            .select("unlinked", "members").mapInArrow(_across(threshold), "a long, b long").distinct().checkpoint())
+            .select("band", "unlinked", "members").mapInArrow(_across(threshold), "a long, b long").distinct().checkpoint())
     if not more.isEmpty():
         groups = connected_components(links.unionAll(_confirmed(more, docs, threshold_pct)))
 
