@@ -139,12 +139,14 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows_per_label: int = LABE
     """A network from the documents that have a 0 or 1 in ``labels.quality``.
 
     At most about ``rows_per_label`` rows of each label are drawn by hash, so the
-    sample that reaches the driver is bounded, as pooled vectors and not as texts.
+    sample that reaches the driver is bounded, as pooled vectors and not as texts.  That
+    bound also lets the drawn ids be broadcast, so no text is shuffled to find them.
     """
     marked = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     sizes = marked.groupBy("quality").agg(F.count("*").alias("rows"))
     drawn = marked.join(sizes, "quality").where(share_sampled(rows_per_label, F.col("rows"), "doc_id"))
-    texts = docs.select("doc_id", "text").join(drawn.select("doc_id", "quality"), "doc_id").select("doc_id", "quality", "text")
+    texts = docs.select("doc_id", "text").join(
+        F.broadcast(drawn.select("doc_id", "quality")), "doc_id").select("doc_id", "quality", "text")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
