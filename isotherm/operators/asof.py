@@ -39,7 +39,8 @@ def nearest_in_time(left: DataFrame, right: DataFrame, keys: list[str],
     time (named as ``right_time``) and ``right_cols``, or NULL when the key
     has no right row (or none within ``tolerance_seconds``).  A right row with
     NULL values still wins when it is nearest.  At equal distance the earlier
-    right row wins (``prefer='earlier'``) or the later one.  Left rows with a
+    right row wins (``prefer='earlier'``) or the later one; with
+    ``prefer='before'`` only right rows not after the left row count.  Left rows with a
     NULL key or time get NULL.  Left rows are kept as they are, duplicates
     included; right rows should be unique per (keys, time).
     """
@@ -96,7 +97,10 @@ def nearest_in_time(left: DataFrame, right: DataFrame, keys: list[str],
 
     d_prev = exact_seconds_between(F.col(f"_prev.{right_time}"), F.col("_t"))
     d_next = exact_seconds_between(F.col("_t"), F.col(f"_next.{right_time}"))
-    if prefer == "earlier":
+    if prefer == "before":
+        scanned = scanned.withColumn("_next", F.lit(None).cast(r.schema["_r"].dataType))
+        take_prev = F.lit(True)
+    elif prefer == "earlier":
         take_prev = d_prev <= d_next
     else:
         take_prev = d_prev < d_next

@@ -56,38 +56,47 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def _norm(v, places=6):
     if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return round(v, places) + 0.0
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, places) for x in v)
     return v
 
 
 def _sorted(rows: list[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0)
-                                            for x in r))
+                                            for x in _norm(r)))
 
 
-def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], list[tuple]]:
+def _same(x, y) -> bool:
+    """Equal, floats to within half a millionth wherever their digits would round."""
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(map(_same, x, y))
+    if isinstance(x, float) and isinstance(y, float):
+        return x == y or abs(x - y) <= 5e-7
+    return x == y or (isinstance(x, float) or isinstance(y, float)) and _norm(x) == _norm(y)
+
+
+def duck_rows(con: duckdb.DuckDBPyConnection, sql: str, places: int = 6) -> tuple[list[str], list[tuple]]:
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
-    return cols, [tuple(_norm(v) for v in r) for r in cur.fetchall()]
+    return cols, [_norm(r, places) for r in cur.fetchall()]
 
 
-def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    return df.columns, [tuple(_norm(v) for v in r) for r in df.collect()]
+def spark_rows(df, places: int = 6) -> tuple[list[str], list[tuple]]:
+    return df.columns, [_norm(r, places) for r in df.collect()]
 
 
 def assert_same_rows(spark_df, con: duckdb.DuckDBPyConnection, sql: str):
-    cols_a, a = spark_rows(spark_df)
-    cols_b, b = duck_rows(con, sql)
+    cols_a, a = spark_rows(spark_df, 12)
+    cols_b, b = duck_rows(con, sql, 12)
     assert cols_a == cols_b, (cols_a, cols_b)
     a, b = _sorted(a), _sorted(b)
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
-        assert x == y, (x, y)
+        assert _same(x, y), (x, y)

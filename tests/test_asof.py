@@ -37,6 +37,15 @@ def test_worked_cases_horizon_3(spark):
                     (3, at(0, day=19)): 7.0}
 
 
+def test_only_earlier_rows_count_with_prefer_before(spark):
+    left = spark.createDataFrame([(1, at(5)), (1, at(1)), (1, at(0, day=9)), (2, at(5)), (1, at(6))],
+                                 "k BIGINT, t TIMESTAMP_NTZ")
+    right = spark.createDataFrame([(1, at(2)), (1, at(6))], "k BIGINT, rt TIMESTAMP_NTZ")
+    got = {(r["k"], r["t"]): r["match"] and r["match"]["rt"]
+           for r in nearest_in_time(left, right, ["k"], "t", "rt", [], prefer="before").collect()}
+    assert got == {(1, at(5)): at(2), (1, at(1)): None, (1, at(0, day=9)): at(6), (2, at(5)): None, (1, at(6)): at(6)}
+
+
 def brute_force(left, right, tolerance=None):
     out = []
     for key, t, lid in left:
