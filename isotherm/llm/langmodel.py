@@ -1,183 +1,276 @@
-"""Language-model scores by logistic mixing of hashed-context bit predictors.
+"""Language-model scores by logistic mixing of bit predictors over whole texts.
 
-A text is a sequence of words and one end.  A word is either repeated from the corpus,
-with the frequency it has there, or spelled; how likely spelling is follows from the
-share of words seen just once.  Spelling codes the bits of the word's bytes and a
-closing blank.  Several predictors each know how often the next bit was 1 after the
-last one to six bytes, held in hashed tables of counts.  Their predictions are
+A text is read as its words in lower case with a blank after each, and one more blank
+as its end.  Every bit of it is predicted by several predictors, which know how often
+each bit followed the last one to six bytes in all texts learned from.  These bytes
+reach back over word bounds, so the order of words counts.  The predictions are
 combined in the logistic domain with weights chosen by how often a context has been
-seen; the weights are learned online, one small batch after another, and the mixed
-prediction is refined by an adaptive table of what really followed.
+seen, and the mixed prediction is refined by an adaptive table of what really followed.
 
-All counts come from all words of the documents to learn from.  Words are counted
-and scored once in a vocabulary table spread over the cluster, and every group of
-documents gets back the scores of just the words that it has, so nothing that grows
-with the corpus is held in one place.
+All that a prediction depends on is a run: a byte and the six before it.  So runs are
+counted and scored once each.  Groups of documents send their distinct runs to parts,
+dealt by the last three bytes of context; a part holds all runs of its contexts, gives
+exact counts, and answers every group with the scores of its runs.  Contexts of one and
+two bytes are at most 2**24 runs at any corpus size, and go to every part.  Weights and
+refinement are learned in all parts from all runs and averaged.
+
+Word frequencies go the same way, as 62-bit hashes; only the base score uses them.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.llm.folds import held_out, share_sampled
-from isotherm.llm.words import mix
+from isotherm.llm.folds import held_out
+from isotherm.llm.words import IN_WORD, mix, text_blocks, word_hashes, word_spans
 from isotherm.session import fresh_dir
 
-#: Slots of each predictor's table, and of all tables together.
-SLOT_BITS = 19
-SLOTS = 1 << SLOT_BITS
 #: Bytes before the next one that each predictor sees, and the one whose counts choose the weights.
 PREDICTORS, GATE_PREDICTOR = (1, 2, 3, 4, 6), 3
+LONGEST = max(PREDICTORS)
+#: Predictors whose counts go to every part; the others' contexts lie within one part.
+SHORT = 2
 GATES, STEPS_OF_REFINEMENT = 8, 33
-#: Words (about) that the mixing weights are learned from, and words per online step.
-WEIGHT_WORDS, STEP_WORDS = 60_000, 500
-#: Bytes of text in a group of documents (about), the unit that one task holds.
-GROUP_BYTES = 12 << 20
-END = b""
-
-
-def _packed(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of all words with a closing blank each, and each byte's place in its word."""
-    data = np.frombuffer(b" ".join(words) + b" ", np.uint8)
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
-    return data, np.arange(len(data)) - np.repeat(starts, sizes)
-
-
-def contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per bit of the words: table slots (one row per predictor), the bit, and its word."""
-    data, place = _packed(words)
-    wide = data.astype(np.uint64)
-    past, rows = np.zeros(len(data), np.uint64), []
-    for back in range(1, max(PREDICTORS) + 1):
-        shifted = np.concatenate((np.zeros(back, np.uint64), wide[:-back]))[:len(wide)]
-        past = past * np.uint64(257) + np.where(place >= back, shifted + np.uint64(1), np.uint64(0))
-        if back in PREDICTORS:
-            rows.append(past.copy())
-    keys = np.stack([mix(row + np.uint64(k << 40)) for k, row in enumerate(rows)])
-    bits = np.unpackbits(data[:, None], axis=1)
-    node = np.ones((len(data), 8), np.uint64)
-    for k in range(1, 8):
-        node[:, k] = node[:, k - 1] * np.uint64(2) + bits[:, k - 1]
-    slots = (keys[:, :, None] + node * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
-    slots = (slots >> np.uint64(64 - SLOT_BITS)).astype(np.int64) + (np.arange(len(rows)) * SLOTS)[:, None, None]
-    word = np.repeat(np.cumsum(place == 0) - 1, 8)
-    return slots.reshape(len(rows), -1), bits.reshape(-1), word
+#: Distinct runs per online step.
+STEP_RUNS = 4_000
+#: Bytes of text in a group of documents (about), the unit that one task holds, and in a block of it.
+GROUP_BYTES, BLOCK_BYTES = 32 << 20, 4 << 20
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+#: Stands for the end of a text among the hashes of words.
+END = 0
+
+
+def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every byte of the texts with the six before it as one number, and every word and end as a hash.
+
+    Returns runs, runs per text, words (ends last) and the text of each word.  Before a text stand blanks.
+    """
+    starts, ends, bounds = word_spans(data, offsets)
+    n, sizes = len(offsets) - 1, ends - starts + 1
+    text = np.repeat(np.arange(n), np.diff(bounds))
+    letters = LOWER[data[IN_WORD[data]]]
+    before = np.arange(len(starts)) + text * (LONGEST + 1) + LONGEST
+    line = np.full(len(letters) + len(starts) + n * (LONGEST + 1), ord(" "), np.uint8)
+    line[np.arange(len(letters)) + np.repeat(before, sizes)] = letters
+    length = np.bincount(text, sizes + 1, n).astype(np.int64) + 1
+    real = np.ones(len(line), bool)
+    first = np.cumsum(length + LONGEST) - length - LONGEST
+    real[(first[:, None] + np.arange(LONGEST)).ravel()] = False
+    runs = np.zeros(len(line) - LONGEST, np.int64)
+    for k in range(LONGEST + 1):
+        runs <<= 8
+        runs |= line[k:k + len(runs)]
+    words = (word_hashes(data, starts, ends) >> np.uint64(2)).astype(np.int64)
+    return (runs[real[LONGEST:]], length, np.concatenate((words, np.full(n, END))),
+            np.concatenate((text, np.arange(n))))
+
+
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sum of ``n`` of each."""
+    order = np.argsort(keys, kind="stable")
+    keys, n = keys[order], n[order]
+    first = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+    return keys[first], np.add.reduceat(n, first) if len(first) else n
+
+
+def _tally(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with how many of each are ``known``."""
+    both = np.sort(keys << 1 | known)
+    keys = both >> 1
+    first = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+    return keys[first], np.add.reduceat(both & 1, first)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers as compressed differences, bytes of equal weight side by side."""
+    return zlib.compress(np.diff(values, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.int64).ravel())
+
+
+class Places:
+    """Finds the places of keys in an array of distinct ones, by open addressing in a table twice its size."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys, self.bits = keys, (2 * len(keys)).bit_length()
+        self.table = np.full(1 << self.bits, -1, np.int32)
+        left, slot = np.arange(len(keys), dtype=np.int32), self._slots(keys)
+        while len(left):
+            free = self.table[slot] < 0
+            self.table[slot[free]] = left[free]
+            out = self.table[slot] != left
+            left, slot = left[out], (slot[out] + 1) & (len(self.table) - 1)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """Every one of ``keys`` must be known."""
+        slot = self._slots(keys)
+        found = self.table[slot]
+        wrong = np.flatnonzero(self.keys[found] != keys)
+        while len(wrong):
+            slot[wrong] = (slot[wrong] + 1) & (len(self.table) - 1)
+            found[wrong] = self.table[slot[wrong]]
+            wrong = wrong[self.keys[found[wrong]] != keys[wrong]]
+        return found
+
+
+def _count_group(parts: int) -> Callable[[pa.Table], pa.Table]:
+    """Counts of a group's distinct runs and words in texts to learn from, one row per part."""
+    def count(table: pa.Table) -> pa.Table:
+        known = ~table.column("held_out").to_numpy()
+        found: tuple[list, list] = ([], [])
+        for row, data, offsets in text_blocks(table.column("text"), BLOCK_BYTES):
+            runs, length, words, text = _runs(data, offsets)
+            own = known[row:row + len(length)]
+            found[0].append(_tally(runs, np.repeat(own, length)))
+            found[1].append(_tally(words, own[text]))
+        rows = {"group": [table.column("group")[0].as_py()] * parts, "part": range(parts)}
+        for name, tallies in zip(("runs", "words"), found):
+            keys, n = _summed(*map(np.concatenate, zip(*tallies)))
+            part = (mix((keys >> 8 & 0xFFFFFF if name == "runs" else keys).astype(np.uint64)) % np.uint64(parts)).astype(np.uint16)
+            order = np.argsort(part, kind="stable")
+            cuts = np.searchsorted(part[order], np.arange(1, parts))
+            rows[name] = list(map(_pack, np.split(keys[order], cuts)))
+            rows[f"{name}_n"] = list(map(_pack, np.split(n[order], cuts)))
+        return pa.table({name: pa.array(v, pa.binary() if k > 1 else pa.int64()) for k, (name, v) in enumerate(rows.items())})
+    return count
+
+
+def followed(runs: np.ndarray, n: np.ndarray, context: int) -> np.ndarray:
+    """Per run: how often its last ``context`` bytes were followed by its byte's first 0 to 8 bits."""
+    own = runs & ((1 << 8 * (context + 1)) - 1)
+    order = np.argsort(own, kind="stable")
+    own, n, out = own[order], n[order], np.zeros((9, len(runs)))
+    for bits in range(9 if len(runs) else 0):
+        first = np.flatnonzero(np.diff(own >> (8 - bits), prepend=-1))
+        out[bits, order] = np.repeat(np.add.reduceat(n, first), np.diff(first, append=len(own)))
+    return out
 
 
 @dataclass
 class Mixer:
-    """Tables of counts, mixing weights per gate, and the refinement table."""
+    """Counts of the short contexts, mixing weights per gate, and the refinement table."""
 
-    zeros: np.ndarray
-    ones: np.ndarray
+    short_runs: np.ndarray
+    short_n: np.ndarray
     weights: np.ndarray = field(default_factory=lambda: np.full((GATES, len(PREDICTORS)), 0.3))
     refined: np.ndarray | None = None
 
-    def _inputs(self, words: list[bytes], counted: bool = False):
-        """Stretched predictions, gate, bit and word; ``counted`` words are taken out of the tables."""
-        slots, bits, word = contexts(words)
-        zeros, ones = self.zeros[slots], self.ones[slots]
-        if counted:
-            zeros, ones = np.maximum(zeros - (bits == 0), 0), np.maximum(ones - (bits == 1), 0)
-        gate = np.minimum(np.log2(1 + zeros[GATE_PREDICTOR] + ones[GATE_PREDICTOR]).astype(np.int64), GATES - 1)
-        return np.log((ones + 0.05) / (zeros + 0.05)), gate, bits, word
+    def _counts(self, runs: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """What followed each context of all runs of a part."""
+        at = np.searchsorted(self.short_runs, runs & 0xFFFFFF)
+        short = [followed(self.short_runs, self.short_n, k)[:, at] for k in PREDICTORS[:SHORT]]
+        return np.stack([*short, *(followed(runs, n, k) for k in PREDICTORS[SHORT:])])
 
-    def _mixed(self, stretched: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return np.clip(np.einsum("kn,nk->n", stretched, self.weights[gate]), -12, 12)
+    def _inputs(self, runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Stretched predictions, gate and bit, for the eight bits of each run's byte."""
+        bits = runs >> np.arange(7, -1, -1)[:, None] & 1
+        same, other = counts[:, 1:], counts[:, :-1] - counts[:, 1:]
+        gate = np.minimum(np.log2(1 + counts[GATE_PREDICTOR, :-1]).astype(np.int64), GATES - 1)
+        return np.log((same + 0.05) / (other + 0.05)) * (2 * bits - 1), gate, bits
 
-    def learn(self, words: list[bytes], rate: float = 0.2) -> None:
-        """Adapt weights and refinement online, predicting each word as if it were new."""
+    def _mixed(self, stretched: np.ndarray, gate: np.ndarray) -> np.ndarray:
+        return np.clip(sum(s * w[gate] for s, w in zip(stretched, self.weights.T)), -12, 12)
+
+    def _new(self, runs: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Steps through the known runs in mixed order, each predicted as if it were new."""
+        counts, known = self._counts(runs, n), np.flatnonzero(n)
+        known = known[np.argsort(mix(runs[known].astype(np.uint64)))]
+        for k in range(0, len(known), STEP_RUNS):
+            at = known[k:k + STEP_RUNS]
+            yield *self._inputs(runs[at], counts[:, :, at] - 1), np.broadcast_to(n[at], (8, len(at)))
+
+    def learn_weights(self, runs: np.ndarray, n: np.ndarray, rate: float = 0.2) -> np.ndarray:
+        """Weights adapted online to a part's runs, times the bits seen per gate, and those bits."""
+        own, seen = Mixer(self.short_runs, self.short_n, self.weights.copy()), np.zeros(GATES)
+        for stretched, gate, bits, often in own._new(runs, n):
+            error = often * (bits - 1 / (1 + np.exp(-own._mixed(stretched, gate))))
+            total = np.bincount(gate.ravel(), often.ravel(), GATES)
+            for p, s in enumerate(stretched):
+                own.weights[:, p] += rate * np.bincount(gate.ravel(), (error * s).ravel(), GATES) / (total + 50)
+            seen += total
+        return np.column_stack((own.weights * seen[:, None], seen)).ravel()
+
+    def outcomes(self, runs: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """How often a 0 and a 1 followed each step of the mixed prediction."""
         hits = np.zeros((2, GATES * STEPS_OF_REFINEMENT))
-        for k in range(0, len(words), STEP_WORDS):
-            stretched, gate, bits, _ = self._inputs(words[k:k + STEP_WORDS], counted=True)
-            mixed = self._mixed(stretched, gate)
-            error = bits - 1 / (1 + np.exp(-mixed))
-            n = np.bincount(gate, minlength=GATES) + 50
-            for p in range(len(PREDICTORS)):
-                self.weights[:, p] += rate * np.bincount(gate, error * stretched[p], GATES) / n
-            at = gate * STEPS_OF_REFINEMENT + np.rint((mixed + 12) * (STEPS_OF_REFINEMENT - 1) / 24).astype(np.int64)
-            if k >= len(words) // 2:
-                hits += np.stack([np.bincount(at, bits == b, hits.shape[1]) for b in (0, 1)])
-        centre = np.tile(np.linspace(-12, 12, STEPS_OF_REFINEMENT), GATES)
-        prior = 1 / (1 + np.exp(-centre))
+        for stretched, gate, bits, often in self._new(runs, n):
+            step = np.rint((self._mixed(stretched, gate) + 12) * (STEPS_OF_REFINEMENT - 1) / 24).astype(np.int64)
+            at = (gate * STEPS_OF_REFINEMENT + step).ravel()
+            hits += np.stack([np.bincount(at, (often * (bits == b)).ravel(), hits.shape[1]) for b in (0, 1)])
+        return hits.ravel()
+
+    def refine(self, outcomes: np.ndarray) -> None:
+        hits = outcomes.reshape(2, -1)
+        prior = 1 / (1 + np.exp(-np.tile(np.linspace(-12, 12, STEPS_OF_REFINEMENT), GATES)))
         share = (hits[1] + 20 * prior) / (hits.sum(axis=0) + 20)
         self.refined = np.log(share / (1 - share))
 
-    def log10_probability(self, words: list[bytes]) -> np.ndarray:
-        """Of each word: the sum over its bits."""
-        scores = []
-        for k in range(0, len(words), STEP_WORDS * 4):
-            part = words[k:k + STEP_WORDS * 4]
-            stretched, gate, bits, word = self._inputs(part)
+    def log10_probability(self, runs: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Of each run's byte after the bytes before it; ``runs`` are all of a part."""
+        counts, scores = self._counts(runs, n), np.zeros(len(runs))
+        for k in range(0, len(runs), STEP_RUNS):
+            stretched, gate, bits = self._inputs(runs[k:k + STEP_RUNS], counts[:, :, k:k + STEP_RUNS])
             mixed = self._mixed(stretched, gate)
             if self.refined is not None:
                 at = (mixed + 12) * (STEPS_OF_REFINEMENT - 1) / 24
                 low = np.minimum(at.astype(np.int64), STEPS_OF_REFINEMENT - 2)
                 cell = gate * STEPS_OF_REFINEMENT + low
                 mixed = (mixed + self.refined[cell] * (low + 1 - at) + self.refined[cell + 1] * (at - low)) / 2
-            scores.append(np.bincount(word, -np.logaddexp(0, np.where(bits == 1, -mixed, mixed)), len(part)))
-        return np.concatenate([*scores, np.zeros(0)]) / np.log(10)
-
-
-def text_words(text: str | None) -> list[bytes]:
-    """Words of a text with A-Z in lower case."""
-    return (text or "").encode().lower().split()
-
-
-def _count_words(table: pa.Table) -> pa.Table:
-    """Distinct words of a group of documents, with their number in those to learn from."""
-    known: Counter[bytes] = Counter()
-    others = {END}
-    for text, out in zip(table.column("text"), table.column("held_out").to_pylist()):
-        words = text_words(text.as_py())
-        if out:
-            others.update(words)
-        else:
-            known.update(words)
-            known[END] += 1
-    words = [*known, *(others - known.keys())]
-    counts = np.zeros(len(words), np.int64)
-    counts[:len(known)] = list(known.values())
-    group = table.column("group")[0].as_py()
-    return pa.table({"group": pa.array(np.full(len(words), group), pa.int64()), "word": pa.array(words, pa.binary()),
-                     "n": counts})
-
-
-def _count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of zeros and ones per table slot over one partition's words."""
-    sums = np.zeros((2, len(PREDICTORS) * SLOTS))
-    for batch in batches:
-        words = batch.column("word").to_pylist()
-        for k in range(0, len(words), 4 * STEP_WORDS):
-            slots, bits, _ = contexts(words[k:k + 4 * STEP_WORDS])
-            for b in (0, 1):
-                np.add.at(sums[b], slots[:, bits == b].ravel(), 1.0)
-    used = np.flatnonzero(sums.any(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[0][used]), pa.array(sums[1][used])],
-                                     ["slot", "zeros", "ones"])
-
-
-def train_mixer(vocabulary: DataFrame, n_words: int) -> Mixer:
-    """Tables from every ``word`` of ``vocabulary``, weights from a bounded share of them.
-
-    The tables have a fixed size, so what reaches the driver does not grow with the corpus.
-    """
-    rows = (vocabulary.mapInArrow(_count_bits, "slot long, zeros double, ones double").groupBy("slot")
-            .agg(F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones"))
-            .select(F.col("slot").cast("int"), "zeros", "ones").toArrow())
-    zeros, ones = np.zeros((2, len(PREDICTORS) * SLOTS), np.float32)
-    zeros[rows["slot"]], ones[rows["slot"]] = rows["zeros"], rows["ones"]
-    mixer = Mixer(zeros, ones)
-    drawn = vocabulary.where(share_sampled(WEIGHT_WORDS, F.lit(n_words), "word")).orderBy(F.xxhash64("word"), "word")
-    mixer.learn([bytes(row["word"]) for row in drawn.select("word").collect()])
+            scores[k:k + STEP_RUNS] = -np.logaddexp(0, np.where(bits == 1, -mixed, mixed)).sum(axis=0)
+        return scores / np.log(10)
+
+
+def _whole(sent: list[dict], name: str) -> tuple[np.ndarray, np.ndarray]:
+    """A part's distinct runs or words with their counts over all groups."""
+    return _summed(*(np.concatenate([_unpack(row[key]) for row in sent]) for key in (name, f"{name}_n")))
+
+
+def _sum_over(parts: DataFrame, measure: Callable[[list[dict]], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sums by key of what ``measure`` gives for every part, in order of the keys."""
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for sent in batch.column("sent"):
+                keys, values = measure(sent.as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(values, pa.float64())], ["key", "value"])
+
+    sums = parts.mapInArrow(measured, "key long, value double").groupBy("key").agg(F.sum("value").alias("value")).toArrow()
+    keys, values = sums["key"].to_numpy(), sums["value"].to_numpy()
+    order = np.argsort(keys)
+    return keys[order], values[order]
+
+
+def train_mixer(parts: DataFrame) -> Mixer:
+    """Counts, weights and refinement from the runs of all parts."""
+    def short(sent: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+        runs, n = _whole(sent, "runs")
+        return _summed(runs & 0xFFFFFF, n)
+
+    def dense(measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        def numbered(sent: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+            values = measure(*_whole(sent, "runs"))
+            return np.arange(len(values)), values
+        return _sum_over(parts, numbered)[1]
+
+    mixer = Mixer(*_sum_over(parts, short))
+    if len(mixer.short_runs):
+        learned = dense(mixer.learn_weights).reshape(GATES, -1)
+        seen = learned[:, -1:]
+        mixer.weights = np.where(seen > 0, learned[:, :-1] / np.maximum(seen, 1), mixer.weights)
+        mixer.refine(dense(mixer.outcomes))
     return mixer
 
 
@@ -200,43 +293,54 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     rows = docs.select("doc_id", "text", (~F.coalesce(learn_from, F.lit(False))).alias("held_out"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = int(total // GROUP_BYTES) + 1
+    n_parts = min(16 * (isqrt(groups - 1) + 1), 1 << 16)
     grouped = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)))
-    counted = grouped.groupBy("group").applyInArrow(_count_words, "group long, word binary, n long")
-    counted = written(counted, "words-by-group")
-    vocabulary = written(counted.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
-    known = vocabulary.where("n > 0")
-    distinct, tokens, once = known.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1)).first()
-    spelled = min(max(once / max(tokens, 1), 1e-6), 1 - 1e-6) if tokens else 1.0
-    mixer = train_mixer(known, distinct)
-
-    def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counted = grouped.groupBy("group").applyInArrow(
+        _count_group(n_parts), "group long, part long, runs binary, runs_n binary, words binary, words_n binary")
+    parts = written(counted.repartition(n_parts, "part").groupBy("part").agg(
+        F.collect_list(F.struct("group", "runs", "runs_n", "words", "words_n")).alias("sent")), "runs-by-part")
+
+    def word_totals(sent: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+        _, n = _whole(sent, "words")
+        return np.arange(2), np.array([n.sum(), np.count_nonzero(n)])
+
+    tokens, distinct = map(int, [*_sum_over(parts, word_totals)[1], 0, 0][:2])
+    mixer = train_mixer(parts)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spelling = mixer.log10_probability(batch.column("word").to_pylist())
-            repeated = batch.column("n").to_numpy() / max(tokens, 1)
-            scores = np.log10((1 - spelled) * repeated + spelled * 10 ** np.maximum(spelling, -250))
-            scores = np.where(repeated > 0, scores, np.log10(spelled) + spelling)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], ["word", "n", "score"])
-
-    scored = vocabulary.mapInArrow(score_words, "word binary, n long, score double")
-    replies = counted.select("group", "word").join(scored, "word")
-
-    def score_group(texts: pa.Table, words: pa.Table) -> pa.Table:
-        place = {word: k for k, word in enumerate(words.column("word").to_pylist())}
-        counts, scores = words.column("n").to_numpy(), words.column("score").to_numpy()
-        base = np.log10((counts + 0.5) / (tokens + 0.5 * (distinct + 1)))
+            for sent in batch.column("sent"):
+                sent = sent.as_py()
+                runs, n = _whole(sent, "runs")
+                words, words_n = _whole(sent, "words")
+                scores = mixer.log10_probability(runs, n).astype(np.float32)
+                for row in sent:
+                    row["scores"] = scores[np.searchsorted(runs, _unpack(row["runs"]))].tobytes()
+                    row["words_n"] = _pack(words_n[np.searchsorted(words, _unpack(row["words"]))])
+                yield pa.RecordBatch.from_pylist([{k: row[k] for k in ("group", "runs", "scores", "words", "words_n")}
+                                                  for row in sent])
+
+    answers = parts.mapInArrow(answer, "group long, runs binary, scores binary, words binary, words_n binary")
+
+    def score_group(texts: pa.Table, replies: pa.Table) -> pa.Table:
+        def joined(name: str, unpack: Callable[[bytes], np.ndarray] = _unpack) -> np.ndarray:
+            return np.concatenate([unpack(packed) for packed in replies.column(name).to_pylist()])
+
+        run_at, run_scores = Places(joined("runs")), joined("scores", lambda packed: np.frombuffer(packed, np.float32))
+        word_at, words_n = Places(joined("words")), joined("words_n")
+        base = np.log10((words_n + 0.5) / (tokens + 0.5 * (distinct + 1)))
         out = []
-        for text in texts.column("text"):
-            own = [*text_words(text.as_py()), END]
-            at = np.fromiter(map(place.__getitem__, own), np.int64, len(own))
-            score = float(scores[at].sum())
-            out.append((len(own), int((counts[at] > 0).sum()), tokens, float(base[at].sum()), score,
-                        -score * float(np.log2(10)) / (sum(map(len, own)) + len(own))))
-        columns = list(zip(*out))
+        for _, data, offsets in text_blocks(texts.column("text"), BLOCK_BYTES):
+            runs, length, words, text = _runs(data, offsets)
+            score = np.add.reduceat(run_scores[run_at.of(runs)], np.cumsum(length) - length, dtype=np.float64)
+            at = word_at.of(words)
+            out.append((np.bincount(text), np.bincount(text, words_n[at] > 0).astype(np.int64), np.full(len(length), tokens),
+                        np.bincount(text, base[at]), score, -score * np.log2(10) / length))
+        names = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
         return pa.table({"doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"),
-                         **{name: pa.array(values) for name, values in zip(
-                             ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"], columns)}})
+                         **{name: pa.array(np.concatenate(values)) for name, values in zip(names, zip(*out))}})
 
-    return grouped.groupBy("group").cogroup(replies.groupBy("group")).applyInArrow(
+    return grouped.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(
         score_group, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                      "base_score double, score double, bits_per_byte double")
 

@@ -164,13 +164,25 @@ def test_base_score_and_known_words(spark):
         assert got[k]["score"] < 0
 
 
-def test_spelling_probabilities_add_up():
-    words = [prose(1, k).encode() for k in range(400)]
-    mixer = langmodel.Mixer(*langmodel.np.zeros((2, 5 * langmodel.SLOTS), "f4"))
-    letters = [bytes([k]) for k in range(256) if k != 32]
-    # One byte and the closing blank: over all bytes this is the chance of one-byte words, so below 1.
-    assert 0 < (10 ** mixer.log10_probability(letters)).sum() < 1
-    assert len(mixer.log10_probability(words)) == 400
+def test_byte_probabilities_add_up():
+    np = langmodel.np
+    runs = int.from_bytes(b"and th", "big") << 8 | np.arange(256)
+    n = np.where(runs & 255 == ord("e"), 9, 0)
+    mixer = langmodel.Mixer(runs & 0xFFFFFF, n)
+    for _ in range(2):
+        chances = 10 ** mixer.log10_probability(runs, n)
+        assert chances.sum() == pytest.approx(1) and chances.argmax() == ord("e")
+        mixer.refine(mixer.outcomes(runs, n))
+
+
+def test_order_of_known_words_counts(spark):
+    words = prose(60, 20).split()
+    text = " ".join(words * 5)
+    random.Random(1).shuffle(words)
+    got = {r["doc_id"]: r for r in langmodel.score_texts(
+        frame(spark, [text, text, " ".join(words * 5)]), F.col("doc_id") < 1).collect()}
+    assert got[1]["base_score"] == pytest.approx(got[2]["base_score"])
+    assert got[1]["score"] > got[2]["score"] + 20
 
 
 def test_page_text_leaves_out_what_is_beside_the_article():
