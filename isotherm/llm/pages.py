@@ -33,7 +33,8 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
          "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_SKIPPED})\b[^>]*(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    r"""<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/])(?:[^>"'/]++|"[^"]*+"|'[^']*+'|/(?!>))*+/>"""
+    rf"|<({_SKIPPED})(?=[\s/>]|\Z)[^>]*(?:>.*?(?:</\1\s*>|\Z)|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|<(/?)([a-z][a-z0-9:-]*+)([^>]*+)>|<[!?/][^>]*+>", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -99,7 +100,7 @@ def parse(html: str) -> Page:
                     del stack[depth:]
                     break
             continue
-        while page.elements[stack[-1]].tag in _ENDS.get(tag, {"p"}):
+        while page.elements[stack[-1]].tag in _ENDS.get(tag, set() if "-" in tag else {"p"}):  # custom ones can be in a line
             stack.pop()
         if tag in ("html", "body"):
             continue

@@ -211,3 +211,10 @@ def test_language_and_quality_on_held_out_rows(spark):
     network = quality.train_quality(marked.where("doc_id < 40"), labels)
     scores = quality.score_quality(marked.where("doc_id >= 40"), network).collect()
     assert all((r["score"] > 0.5) == (r["doc_id"] % 4 != 0) for r in scores)
+def test_text_after_custom_and_self_closed_elements_stays():
+    for odd in ("<svg-icon></svg-icon>", "<button-group></button-group>", "<title-bar></title-bar>", '<svg class="a>b"/>', "<math />"):
+        page = f"<body><article><p>Before it {odd} and after it.</p><p>The next one.</p></article></body>"
+        assert pages.default_model().main_text(page) == "Before it and after it. The next one."
+    assert pages.default_model().main_text("<p>Text <svg a='/'><text>no</text></svg> goes on.</p><script") == "Text goes on."
+
+
