@@ -20,6 +20,8 @@ from isotherm.session import fresh_dir
 
 #: Documents below this quality score go; see the classifier for its meaning.
 MIN_QUALITY = 0.5
+#: Documents that share at least this much of their five-word runs are near duplicates.
+SIMILAR_PCT = 80
 
 
 def _renamed(docs: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of every group of near duplicates."""
-    others = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
+    others = near_duplicate_groups(docs, SIMILAR_PCT).where("not kept").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 

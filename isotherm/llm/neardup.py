@@ -3,7 +3,7 @@
 Two documents are linked when their sets of five-word shingles overlap by at
 least the threshold (intersection over union), and linked documents form groups.
 
-How: every document gets ``BANDS * ROWS`` minima of which only the low eight bits
+How: every document gets ``ROWS`` minima per band, of which only the low eight bits
 are kept.  Documents with equal shingle sets are folded into one representative
 first.  Representatives that agree on all rows of a band meet in a bucket, where
 each is paired with the bucket's smallest id only, never with all others.  The
@@ -11,14 +11,15 @@ packed signatures give a similarity corrected for chance agreement of eight-bit
 values; pairs that may reach the threshold are confirmed on their whole sets.
 Members not linked to their bucket's smallest id are then compared with the rest
 of the bucket, block against block and by longer signatures, unless they are in its
-group already, so no link found by the bands is lost.  At the default threshold the bands miss a pair with
-probability below 0.00001.
+group already, so no link found by the bands is lost.  There are as many bands as it
+takes to miss a pair at the threshold with a probability below 0.00001.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from isotherm.llm.words import mix, shingle_hashes, text_blocks, word_hashes, wo
 from isotherm.session import shared_dir
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 20, 5
+ROWS, MISSED = 5, 0.00001
 #: Minima per document for comparing the rest of a bucket, and documents per block there.
 LONG_SIGNATURE, BLOCK_ROWS = 512, 250
 
@@ -46,6 +47,11 @@ def _sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield row, *shingle_hashes(word_hashes(data, starts, ends), bounds, SHINGLE_WORDS)
 
 
+def bands_for(threshold: float) -> int:
+    """Bands that miss a pair at the threshold less often than ``MISSED``, as far as signatures reach."""
+    return min(ceil(log(MISSED) / log(1 - min(threshold, 0.99) ** ROWS)), LONG_SIGNATURE // ROWS)
+
+
 def _minima(hashes: np.ndarray, at: np.ndarray, samples: int) -> np.ndarray:
     """Low eight bits of ``samples`` minima per text."""
     full = np.flatnonzero(np.diff(at))
@@ -64,29 +70,31 @@ def _sign_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["id", "signature"])
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, digests, signatures = [], [], []
-        for _, hashes, at in _sets(batch.column(1)):
-            minima = _minima(hashes, at, BANDS * ROWS)
-            for k, (i, j) in enumerate(zip(at[:-1], at[1:])):
-                own = np.unique(hashes[i:j])
-                sizes.append(len(own))
-                digests.append(blake2b(own.tobytes(), digest_size=16).digest())
-                signatures.append(minima[k].tobytes())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-             pa.array(signatures, pa.binary())], ["doc_id", "n_shingles", "digest", "signature"])
-
-
-def signatures(docs: DataFrame) -> DataFrame:
+def _sign(bands: int):
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, digests, signatures = [], [], []
+            for _, hashes, at in _sets(batch.column(1)):
+                minima = _minima(hashes, at, bands * ROWS)
+                for k, (i, j) in enumerate(zip(at[:-1], at[1:])):
+                    own = np.unique(hashes[i:j])
+                    sizes.append(len(own))
+                    digests.append(blake2b(own.tobytes(), digest_size=16).digest())
+                    signatures.append(minima[k].tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                 pa.array(signatures, pa.binary())], ["doc_id", "n_shingles", "digest", "signature"])
+    return sign
+
+
+def signatures(docs: DataFrame, bands: int) -> DataFrame:
     """``doc_id``, set size, digest of the set, and packed low bits of the minima, per row."""
     return docs.select("doc_id", "text").mapInArrow(
-        _sign, "doc_id long, n_shingles long, digest binary, signature binary")
+        _sign(bands), "doc_id long, n_shingles long, digest binary, signature binary")
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), BANDS * ROWS)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -101,7 +109,7 @@ def lowest_estimate(threshold: float, samples: int) -> float:
 
 
 def _likely(threshold: float):
-    least = lowest_estimate(threshold, BANDS * ROWS)
+    least = lowest_estimate(threshold, bands_for(threshold) * ROWS)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,9 +149,9 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, threshold_pct: int) -> DataFra
             .mapInArrow(_confirm(threshold_pct), "a long, b long").checkpoint())
 
 
-def _first_band(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def _first_band(a: np.ndarray, b: np.ndarray, bands: int) -> np.ndarray:
     """The first band on whose rows a signature agrees with each of others."""
-    return (a == b)[:, :BANDS * ROWS].reshape(len(b), BANDS, ROWS).all(axis=2).argmax(axis=1)
+    return (a == b)[:, :bands * ROWS].reshape(len(b), bands, ROWS).all(axis=2).argmax(axis=1)
 
 
 def _across(threshold: float):
@@ -151,7 +159,7 @@ def _across(threshold: float):
 
     A pair that meets in several bands is kept in the first of them only.
     """
-    least = lowest_estimate(threshold, LONG_SIGNATURE)
+    least, bands = lowest_estimate(threshold, LONG_SIGNATURE), bands_for(threshold)
 
     def unpack(members: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return (np.array([m["id"] for m in members]), np.array([m["component"] for m in members]),
@@ -165,7 +173,7 @@ def _across(threshold: float):
                 others, groups, theirs = unpack(right.as_py())
                 for own, group, signature in zip(*unpack(left.as_py())):
                     near = others[(groups != group) & (similarity(signature, theirs) >= least)
-                                  & (_first_band(signature, theirs) == band)]
+                                  & (_first_band(signature, theirs, bands) == band)]
                     a.append(np.minimum(near, own))
                     b.append(np.maximum(near, own))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
@@ -185,13 +193,14 @@ def near_duplicate_groups(docs: DataFrame, threshold_pct: int = 85) -> DataFrame
     link but that with equal sets; its component is then theirs, else null.
     """
     threshold = threshold_pct / 100
+    n_bands = bands_for(threshold)
     shared_dir(docs.sparkSession)
-    signed = signatures(docs).checkpoint()
+    signed = signatures(docs, n_bands).checkpoint()
     folded = (signed.where("n_shingles > 0").groupBy("digest", "signature")
               .agg(F.min("doc_id").alias("id")).checkpoint())
     nodes = folded.where("id is not null").select("id", "signature")
     bands = nodes.select("id", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.substring("signature", k * ROWS + 1, F.lit(ROWS))))
+        F.sequence(F.lit(0), F.lit(n_bands - 1)), lambda k: F.substring("signature", k * ROWS + 1, F.lit(ROWS))))
         .alias("band", "part"))
     buckets = (bands.groupBy("band", "part").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1"))
     met = bands.join(buckets, ["band", "part"]).where("id > a").checkpoint()

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from isotherm.llm import langmodel, language, leakage, licenses, mixing, neardup, pages, passages, quality, rules
 from isotherm.llm.components import connected_components
 
@@ -91,6 +92,14 @@ def test_near_duplicates_match_brute_force(spark):
     assert got == {k: (len(s), group[k], group[k] == k) for k, s in enumerate(sets)}
 
 
+def test_pipeline_keeps_one_of_documents_that_share_four_fifths(spark):
+    words = prose(200, 30).split()
+    changed = [w if k not in (50, 100, 120, 150) else "other" for k, w in enumerate(words)]  # 176 of 216 runs shared
+    docs = frame(spark, [" ".join(words), " ".join(changed), prose(200, 31)])
+    assert [r["doc_id"] for r in corpus_pipeline.keep_one_of_each(spark, docs, "").orderBy("doc_id").collect()] == [0, 2]
+    assert neardup.bands_for(0.85) == 20 and (1 - 0.8 ** 5) ** neardup.bands_for(0.8) < 0.00001
+
+
 def test_rule_measures_match_brute_force(spark):
     texts = ["a b c a b c", "x y z", "q q q q", "l one\nl one\n \nl two # $", prose(300, 3) + " " + prose(300, 3)]
     got = {r["doc_id"]: r for r in rules.rule_ledger(frame(spark, texts)).collect()}
