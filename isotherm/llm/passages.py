@@ -1,6 +1,6 @@
 """Removal of passages that repeat across documents, by content-defined chunks.
 
-A gear rolling hash over the text's bytes decides after which words a chunk ends, so
+A gear rolling hash over the words, joined by one blank each, decides after which words a chunk ends, so
 equal passages are cut alike wherever they stand, also behind inserted words.  From
 every chunk on, the chunks that make up at least ``PASSAGE_WORDS`` words form a
 passage with one digest.  A passage stays in the document with the smallest id that
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from isotherm.llm.words import LETTER_VALUES, mix, powers, text_blocks, word_hashes, word_spans
+from isotherm.llm.words import IN_WORD, LETTER_VALUES, mix, powers, text_blocks, word_hashes, word_spans
 from isotherm.session import shared_dir
 
 #: Words that a repeated run needs at least, and how many words make a chunk on average.
@@ -47,8 +47,14 @@ def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
         none = np.zeros(0, np.int64)
         return none.astype(np.uint64), none, none, none
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    closes = gear_hashes(data)[ends] < (1 << GEAR_BITS) // CHUNK_WORDS
-    closes &= ends - offsets[text] >= GEAR_BITS
+    sizes = ends - starts + 1
+    line = np.full(sizes.sum() + n, ord(" "), np.uint8)  # the words with one blank after each
+    letters = data[IN_WORD[data]]
+    line[np.arange(len(letters)) + np.repeat(np.arange(n), sizes)] = letters
+    line_ends = np.cumsum(sizes + 1) - 2
+    line_starts = line_ends - sizes + 1
+    closes = gear_hashes(line)[line_ends] < (1 << GEAR_BITS) // CHUNK_WORDS
+    closes &= line_ends - line_starts[bounds[text]] >= GEAR_BITS
     closes[bounds[1:][np.diff(bounds) > 0] - 1] = True
     last = np.flatnonzero(closes)
     first = np.concatenate(([0], last[:-1] + 1))

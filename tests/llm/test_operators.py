@@ -137,6 +137,13 @@ def test_repeated_passage_is_cut_and_the_rest_kept(spark):
     assert got[1]["text"].startswith(prose(45, 53)) and got[1]["text"].endswith(prose(30, 54))
 
 
+def test_blanks_between_words_do_not_move_chunks():
+    np, text = passages.np, prose(400, 56)
+    found = [passages.passages(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)]))[0].tolist()
+             for t in (text, "\n  " + text.replace(" ", "  "), text.replace(" ", "\n\t\t"))]
+    assert len(found[0]) > 50 and found[0] == found[1] == found[2]
+
+
 def test_reordered_benchmark_item_is_found(spark):
     item = prose(40, 70)
     halves = " ".join(item.split()[20:]) + " " + prose(30, 71) + " " + " ".join(item.split()[:20])
