@@ -42,7 +42,9 @@ GATES, STEPS_OF_REFINEMENT = 8, 33
 #: Distinct runs per online step.
 STEP_RUNS = 4_000
 #: Bytes of text in a group of documents (about), the unit that one task holds, and in a block of it.
-GROUP_BYTES, BLOCK_BYTES = 32 << 20, 4 << 20
+GROUP_BYTES, BLOCK_BYTES = 24 << 20, 1 << 20
+#: Counts that a task gathers before it adds them up.
+PENDING = 1_000_000
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 #: Stands for the end of a text among the hashes of words.
 END = 0
@@ -135,8 +137,10 @@ def _count_group(parts: int) -> Callable[[pa.Table], pa.Table]:
         for row, data, offsets in text_blocks(table.column("text"), BLOCK_BYTES):
             runs, length, words, text = _runs(data, offsets)
             own = known[row:row + len(length)]
-            found[0].append(_tally(runs, np.repeat(own, length)))
-            found[1].append(_tally(words, own[text]))
+            for tallies, new in zip(found, (_tally(runs, np.repeat(own, length)), _tally(words, own[text]))):
+                tallies.append(new)
+                if sum(len(keys) for keys, _ in tallies[1:]) > PENDING:
+                    tallies[:] = [_summed(*map(np.concatenate, zip(*tallies)))]
         rows = {"group": [table.column("group")[0].as_py()] * parts, "part": range(parts)}
         for name, tallies in zip(("runs", "words"), found):
             keys, n = _summed(*map(np.concatenate, zip(*tallies)))

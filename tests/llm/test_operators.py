@@ -191,6 +191,20 @@ def test_byte_probabilities_add_up():
         mixer.refine(mixer.outcomes(runs, n))
 
 
+def test_every_context_has_its_own_counts():
+    np, text = langmodel.np, prose(3000, 21).encode() + b" "
+    tally = Counter(text[k:k + 7] for k in range(len(text) - 6))
+    runs, n = np.array([int.from_bytes(run, "big") for run in tally]), np.array([*tally.values()])
+    for context in langmodel.PREDICTORS:
+        before, whole = Counter(), Counter()
+        for run, often in tally.items():
+            before[run[6 - context:6]] += often
+            whole[run[6 - context:]] += often
+        got = langmodel.followed(runs, n, context)
+        assert got[0].tolist() == [before[run[6 - context:6]] for run in tally]
+        assert got[8].tolist() == [whole[run[6 - context:]] for run in tally]
+
+
 def test_order_of_known_words_counts(spark):
     words = prose(60, 20).split()
     text = " ".join(words * 5)
