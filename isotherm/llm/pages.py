@@ -1,7 +1,8 @@
 """Main text of web pages by a graphical model over their element trees.
 
 Every block element is a variable with three labels: part of the article
-(``main``), beside it (``other``), or a frame that holds both.  Tag, names in class
+(``main``), beside it (``other``), or a frame that holds both.  A run of text directly in
+the body counts as a paragraph.  Tag, names in class
 and id, and text measures give each element its own potentials; parents and
 children are tied by potentials for their pair of labels.  Messages passed from the
 leaves to the root and back give exact label probabilities, and the text of elements
@@ -54,6 +55,8 @@ class Element:
     chars: int = 0
     linked: int = 0
     inner: int = 0
+    #: Stands for a run of text directly in the body.
+    bare: bool = False
 
 
 @dataclass
@@ -70,15 +73,22 @@ def parse(html: str) -> Page:
     end with the page.
     """
     page = Page([Element("html", -1, [], FRAME)])
-    stack, links, at = [0], 0, 0
+    stack, links, at, bare = [0], 0, 0, 0
 
     def text(run: str) -> None:
+        nonlocal bare
         if run:
             run = unescape(run)
-            own, size = page.elements[stack[-1]], len(run.strip())
+            size, place = len(run.strip()), stack[-1]
+            if not place:
+                if size and not bare:
+                    page.elements.append(Element("p", 0, [], FRAME, bare=True))
+                    bare = len(page.elements) - 1
+                place = bare
+            own = page.elements[place]
             own.chars += size
             own.linked += size if links else 0
-            page.texts.append((stack[-1], run))
+            page.texts.append((place, run))
 
     for found in _MARKUP.finditer(html):
         text(html[at:found.start()])
@@ -94,6 +104,7 @@ def parse(html: str) -> Page:
         page.texts.append(None)
         if tag in _VOID:
             continue
+        bare = 0
         if ending:
             for depth in range(len(stack) - 1, 0, -1):
                 if page.elements[stack[depth]].tag == tag:
@@ -130,7 +141,7 @@ class TreeModel:
     """Potentials of elements and of parent-child pairs, and exact inference."""
 
     def __init__(self, pages: list[str], steps: int = 2000, rate: float = 0.5, decay: float = 0.001):
-        elements = [(e, page.elements[e.parent].label) for page in map(parse, pages) for e in page.elements[1:]]
+        elements = [(e, page.elements[e.parent].label) for page in map(parse, pages) for e in page.elements[1:] if not e.bare]
         keys = {key: k for k, key in enumerate(sorted({f for e, _ in elements for f in _features(e)}))}
         x = np.zeros((len(elements), len(keys)))
         for row, (element, _) in zip(x, elements):
@@ -163,8 +174,7 @@ class TreeModel:
         """The probability of each label of each element, given the whole tree."""
         pairs, labels = self.pairs, range(3)
         own = [list(self._potentials(element)) for element in elements]
-        # A page that is mostly bare text has it as its article; else the root is a frame.
-        own[0] = [1.0, 0.0, 0.0] if elements[0].chars > elements[0].inner else [0.0, 0.0, 1.0]
+        own[0] = [0.0, 0.0, 1.0]
         upward = [[1.0] * 3 for _ in elements]
         for k in range(len(elements) - 1, 0, -1):
             a, b, c = own[k]

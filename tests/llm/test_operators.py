@@ -226,6 +226,21 @@ def test_page_text_leaves_out_what_is_beside_the_article():
     assert pages.default_model().main_text("<p <<a '\" ></") is not None
 
 
+def test_text_after_custom_and_self_closed_elements_stays():
+    for odd in ("<svg-icon></svg-icon>", "<button-group></button-group>", "<title-bar></title-bar>", '<svg class="a>b"/>', "<math />"):
+        page = f"<body><article><p>Before it {odd} and after it.</p><p>The next one.</p></article></body>"
+        assert pages.default_model().main_text(page) == "Before it and after it. The next one."
+    assert pages.default_model().main_text("<p>Text <svg a='/'><text>no</text></svg> goes on.</p><script") == "Text goes on."
+
+
+def test_bare_text_beside_longer_blocks_stays():
+    links = "".join(f'<li><a href="/{k}">Another page of the site</a></li>' for k in range(20))
+    page = (f"<html><body><nav><ul>{links}</ul></nav>A story set as <b>bare</b> text.<br><br>It has two parts."
+            f'<footer><p>{"All rights reserved. " * 9}</p></footer></body></html>')
+    assert pages.default_model().main_text(page) == "A story set as bare text. It has two parts."
+    assert pages.default_model().main_text("Just <i>text</i>") == "Just text"
+
+
 def test_language_and_quality_on_held_out_rows(spark):
     rng = random.Random(3)
     kinds = {"x": ["the", "ing", "and", "ther"], "y": ["eau", "ont", "les", "que"]}
@@ -241,10 +256,3 @@ def test_language_and_quality_on_held_out_rows(spark):
     network = quality.train_quality(marked.where("doc_id < 40"), labels)
     scores = quality.score_quality(marked.where("doc_id >= 40"), network).collect()
     assert all((r["score"] > 0.5) == (r["doc_id"] % 4 != 0) for r in scores)
-def test_text_after_custom_and_self_closed_elements_stays():
-    for odd in ("<svg-icon></svg-icon>", "<button-group></button-group>", "<title-bar></title-bar>", '<svg class="a>b"/>', "<math />"):
-        page = f"<body><article><p>Before it {odd} and after it.</p><p>The next one.</p></article></body>"
-        assert pages.default_model().main_text(page) == "Before it and after it. The next one."
-    assert pages.default_model().main_text("<p>Text <svg a='/'><text>no</text></svg> goes on.</p><script") == "Text goes on."
-
-
