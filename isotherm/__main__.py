@@ -1,5 +1,6 @@
 """Command line: run the scheduled jobs against a tables folder.
 
+    python -m isotherm cycle --tables DIR --warehouse DIR [--out DIR]
     python -m isotherm etl --tables DIR --warehouse DIR [--seed-csv FILE]
     python -m isotherm train --tables DIR --models DIR [--horizons 3 6]
     python -m isotherm predict --tables DIR --models DIR --warehouse DIR
@@ -33,6 +34,10 @@ def _session() -> SparkSession:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="isotherm")
     sub = parser.add_subparsers(dest="command", required=True)
+    cycle = sub.add_parser("cycle", help="load, train, score and report, or finish a cycle that failed")
+    cycle.add_argument("--tables", required=True)
+    cycle.add_argument("--warehouse", required=True)
+    cycle.add_argument("--out")
     etl = sub.add_parser("etl", help="seed cities if empty and load landed batches")
     etl.add_argument("--tables", required=True)
     etl.add_argument("--warehouse", required=True)
@@ -58,7 +63,10 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = _session()
 
-    if args.command == "etl":
+    if args.command == "cycle":
+        from isotherm.plans.cycle import production_cycle
+        production_cycle(spark, args.tables, args.warehouse, report_dir=args.out).show(truncate=False)
+    elif args.command == "etl":
         from isotherm.plans.catalog import Warehouse
         from isotherm.plans.load import run_etl
         from isotherm.sources.seed import read_seed_csv

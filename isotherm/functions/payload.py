@@ -8,16 +8,43 @@ unknown temperature, while a missing ``temp`` rejects the record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.timecols import epoch_to_utc
 
 
-def parse(body: Column | str) -> Column:
-    """The body as a variant; NULL when it is not valid JSON."""
-    c = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(c)
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+_SETTING = threading.Lock()
+
+
+@contextmanager
+def _repeated_keys_allowed(df: DataFrame) -> Iterator[None]:
+    """The parser's setting is fixed in a plan when the plan is made, and then restored."""
+    conf = df.sparkSession.conf
+    with _SETTING:
+        before = conf.get(_REPEATED_KEYS, None)
+        conf.set(_REPEATED_KEYS, "true")
+        try:
+            yield
+        finally:
+            if before is None:
+                conf.unset(_REPEATED_KEYS)
+            else:
+                conf.set(_REPEATED_KEYS, before)
+
+
+def with_parsed(payloads: DataFrame, body: str = "body", name: str = "_v") -> DataFrame:
+    """Adds the body as a variant; NULL when it is not valid JSON.
+
+    Of a key that an object repeats, the last value counts.
+    """
+    with _repeated_keys_allowed(payloads):
+        return payloads.withColumn(name, F.try_parse_json(body))
 
 
 def is_object(body: Column | str, parsed: Column | str) -> Column:

@@ -31,7 +31,7 @@ def parse_current(payloads: DataFrame) -> DataFrame:
     eleven observation columns.
     """
     v = F.col("_v")
-    parsed = payloads.select("city_id", "fetched_at", "body", P.parse("body").alias("_v"))
+    parsed = P.with_parsed(payloads.select("city_id", "fetched_at", "body"))
     reason = P.reject_reason(P.is_object("body", "_v"), P.integer_at(v, "$.dt"),
                              P.has_key(v, "$.main.temp"))
     return once_per_row(parsed.select("city_id", "fetched_at", "body", reason.alias("reason"),
@@ -70,9 +70,8 @@ def parse_forecast(payloads: DataFrame) -> DataFrame:
     Each body is parsed once: a malformed body becomes a single marker element
     in the same explode that unnests the slots of good bodies.
     """
-    bodies = once_per_row(payloads.select(
-        "city_id", "fetched_at", "body", P.parse("body").alias("_v")).select(
-        "city_id", "fetched_at", "body", "_v", P.is_object("body", "_v").alias("_ok")))
+    bodies = once_per_row(P.with_parsed(payloads.select("city_id", "fetched_at", "body")).withColumn(
+        "_ok", P.is_object("body", "_v")))
     slots = F.try_variant_get(F.col("_v"), "$.list", "array<variant>")
     marker = F.array(F.lit(None).cast("variant"))
     elements = F.when(F.col("_ok"), F.coalesce(slots, F.array().cast("array<variant>"))) \

@@ -76,3 +76,13 @@ def test_forecast_cases(spark):
     assert rejects == [(-1, "malformed", None), (0, "missing_dt", {"main": {"temp": 1.0}}),
                        (1, "missing_temp", {"dt": 1704067200, "main": {}}),
                        (2, "missing_dt", None)]
+
+
+def test_last_value_of_a_repeated_key_counts(spark):
+    before = spark.conf.get("spark.sql.variant.allowDuplicateKeys", None)
+    current = payloads(spark, ['{"dt": 5, "main": {"temp": 1.0, "temp": 7.5}, "dt": 1704067200}'])
+    assert [(r.ts_utc, r.temp_c) for r in observations(current).where("temp_c > 0").collect()] == [
+        (dt.datetime(2024, 1, 1), 7.5)]
+    forecast = payloads(spark, ['{"list": [], "list": [{"dt": 1704067200, "main": {"temp": 1.0}, "main": {"temp": 3.0}}]}'])
+    assert [r.temp_c for r in forecast_slots(forecast).distinct().collect()] == [3.0]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys", None) == before
