@@ -49,6 +49,7 @@ def test_encoding_equals_the_tokenizer_library_and_decodes(texts, docs, ranks):
     ids = [*range(len(texts) - 1), None]
     assert sorted(((r.doc_id, r.ids, bytes(r.decoded).decode()) for r in got), key=str) == sorted(
         ((k, plain.encode_ordinary(t or ""), t or "") for k, t in zip(ids, texts)), key=str)
+    assert sorted(map(str, bpe.encode_texts(docs, ranks, decode=True).collect())) == sorted(map(str, got))
 
 
 def test_encoding_and_decoding_empty_tables_and_unknown_ids(spark, docs, ranks):
