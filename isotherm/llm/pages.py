@@ -26,7 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 #: Elements whose content is never text to read.
-_SKIPPED = "script|style|title|template|noscript|iframe|svg|object|select|textarea|button|canvas|math"
+_SKIPPED = "script|style|title|template|noscript|iframe|svg|object|select|textarea|canvas|math"
+_BLOCK = ("/?(?:address|article|aside|blockquote|body|div|dl|fieldset|figure|footer|form|h[1-6]|header|hr|main|nav|ol|p|pre|"
+          "section|table|ul)")
 _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike "
               "strong sub sup time tt u var wbr picture source img".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -36,12 +38,17 @@ _ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "t
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/])(?:[^>"'/]++|"[^"]*+"|'[^']*+'|/(?!>))*+/>"""
     rf"|<({_SKIPPED})(?=[\s/>]|\Z)[^>]*(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    # A button that nobody closes before the next one ends where a block begins or ends.
+    r"|<button(?=[\s/>])[^>]*>(?:(?:(?!<button[\s/>]).)*?</button\s*>|.*?(?=<" + _BLOCK + r"[\s/>]|\Z))"
     r"""|<(/?)([a-z][a-z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|<(/?)([a-z][a-z0-9:-]*+)([^>]*+)>|<[!?/][^>]*+>", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _LABEL = re.compile(r'data-label="(\w+)"')
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 MAIN, OTHER, FRAME = range(3)
+#: What an element within an article that has its label from above counts towards the bond of
+#: parent and child.  At full weight the bond would outweigh any name of a side block.
+INHERITED = 0.1
 
 
 @dataclass
@@ -153,7 +160,8 @@ class TreeModel:
             guess /= guess.sum(axis=1, keepdims=True)
             weights += rate * (x.T @ (truth - guess) / often - decay * weights)
         pairs = np.full((3, 3), 0.05)
-        np.add.at(pairs, ([above for _, above in elements], [e.label for e, _ in elements]), 1)
+        for element, above in elements:
+            pairs[above, element.label] += INHERITED if element.label == above == MAIN else 1
         # A child's own potentials already hold how common its label is.
         self.pairs = (pairs / pairs.sum(axis=1, keepdims=True) / truth.mean(axis=0)).tolist()
         self.weights = {key: weights[k].tolist() for key, k in keys.items()}
@@ -243,14 +251,21 @@ def _mark(html: str, label: str) -> str:
     return re.sub(r"^<(\w+)", rf'<\1 data-label="{label}"', html)
 
 
+def _side_blocks() -> list[str]:
+    """All blocks twice, and one for each of their class names alone, so that every name counts by itself."""
+    names = sorted({name for block in _BESIDE for found in re.findall(r'class="([^"]*)"', block) for name in found.split()})
+    return _BESIDE * 2 + [f'<div class="{name}">{f"<p>{_LINE * (1 + k % 3)}</p>" if k % 2 else _LINE}</div>'
+                          for k, name in enumerate(names)]
+
+
 def labelled_pages() -> list[str]:
-    """Training pages: every block beside every kind of article, some within it."""
-    pages = []
-    for k, block in enumerate(_BESIDE * 12):
+    """Training pages: every block beside every kind of article, some within it, before or behind the text."""
+    pages, blocks = [], _side_blocks()
+    for k, block in enumerate(blocks * 5):
         article, inside = _ARTICLES[k % len(_ARTICLES)], _INSIDE[k // 2 % len(_INSIDE)]
-        beside, other = _mark(block, "other"), _mark(_BESIDE[(k * 11 + 5) % len(_BESIDE)], "other")
+        beside, other = _mark(block, "other"), _mark(blocks[(k * 11 + 5) % len(blocks)], "other")
         if k % 3 == 0:
-            inside, beside = inside + beside, ""
+            inside, beside = inside + beside if k % 2 else beside + inside, ""
         text = _mark(article.format(inside), "main")
         if k % 5 == 4:
             text = "".join(f'<p data-label="main">{_LINE * n}</p>' for n in (1, 3, 2))

@@ -226,6 +226,25 @@ def test_page_text_leaves_out_what_is_beside_the_article():
     assert pages.default_model().main_text("<p <<a '\" ></") is not None
 
 
+@pytest.mark.parametrize("kind", ["ad", "ads", "advert", "sidebar", "newsletter", "cookie", "related", "notice", "comments"])
+def test_side_blocks_within_the_article_go(kind):
+    body = "<h1>Title</h1><p>First text, long enough to be read by people.</p><p>Second one, also of some length.</p>"
+    for article in ("<article>{}</article>", '<main><div class="post-content">{}</div></main>', '<div class="entry">{}</div>',
+                    "<main>{}</main>"):
+        for side in (f'<div class="{kind}"><p>Buy this thing today.</p></div>', f'<div class="{kind}">Buy this thing today.</div>'):
+            for inside in (side + body, body + side):
+                page = f'<body><nav><a href="/">Home</a></nav>{article.format(inside)}<footer>Legal</footer></body>'
+                assert pages.default_model().main_text(page) == (
+                    "Title First text, long enough to be read by people. Second one, also of some length.")
+
+
+def test_unclosed_button_ends_at_the_next_block():
+    for button in ("<button>Menu", "<button>Menu</button>", '<button class="a"><b>Menu</b></button>'):
+        page = (f"<body><header>{button}<p>The site</p></header><article><h1>Title</h1><p>Text that is long enough to read."
+                "</p></article><button>Go</button></body>")
+        assert pages.default_model().main_text(page) == "Title Text that is long enough to read."
+
+
 def test_text_after_custom_and_self_closed_elements_stays():
     for odd in ("<svg-icon></svg-icon>", "<button-group></button-group>", "<title-bar></title-bar>", '<svg class="a>b"/>', "<math />"):
         page = f"<body><article><p>Before it {odd} and after it.</p><p>The next one.</p></article></body>"
