@@ -142,7 +142,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows_per_label: int = LABE
     sample that reaches the driver is bounded, as pooled vectors and not as texts.  That
     bound also lets the drawn ids be broadcast, so no text is shuffled to find them.
     """
-    marked = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    marked = (labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+              .join(docs.select("doc_id"), "doc_id", "left_semi"))  # labels of other documents must not thin the sample
     sizes = marked.groupBy("quality").agg(F.count("*").alias("rows"))
     drawn = marked.join(sizes, "quality").where(share_sampled(rows_per_label, F.col("rows"), "doc_id"))
     texts = docs.select("doc_id", "text").join(
