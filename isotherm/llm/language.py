@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -38,15 +39,17 @@ def dictionaries(labelled: DataFrame, passages: int = PASSAGES) -> dict[str, byt
 
     About ``passages`` rows per language are drawn by hash, and of each one passage of
     at most ``PASSAGE_CHARS`` characters from a drawn place, so what reaches the
-    driver is bounded per language however many rows there are.
+    driver is bounded per language however many rows there are.  The table of group sizes,
+    one row per language, is broadcast, so no text is shuffled.
     """
     rows = labelled.select("lang", "text").where("lang is not null and length(text) > 0")
     sizes = rows.groupBy("lang").agg(F.count("*").alias("rows"))
     place = F.pmod(F.xxhash64(F.lit("place"), "text"), F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(1)))
-    drawn = (rows.join(sizes, "lang").where(share_sampled(passages, F.col("rows"), "text"))
+    drawn = (rows.join(F.broadcast(sizes), "lang").where(share_sampled(passages, F.col("rows"), "text"))
              .select("lang", F.substring("text", place.cast("int") + 1, F.lit(PASSAGE_CHARS)).alias("passage")))
     found: dict[str, list[bytes]] = {}
-    for lang, passage in sorted(drawn.distinct().collect()):
+    # In an order by hash, copies of a text do not fill the dictionary side by side.
+    for lang, passage in sorted(drawn.distinct().collect(), key=lambda r: (r[0], crc32(r[1].encode()), r[1])):
         found.setdefault(lang, []).append(letters(passage))
     return {lang: sample for lang, parts in found.items() if (sample := b" ".join(parts)[-DICTIONARY_BYTES:]).strip()}
 

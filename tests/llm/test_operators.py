@@ -153,6 +153,57 @@ def test_reordered_benchmark_item_is_found(spark):
     assert [(r["doc_id"], r["item_id"], r["coverage"], r["n_tiles"]) for r in got] == [(1, "q", 1.0, 2)]
 
 
+def plain_coverage(item: list[str], text: list[str]) -> float:
+    """Greedy string tiling by trying every pair of places."""
+    shortest, free_item, free_text, covered = min(5, len(item)), [True] * len(item), [True] * len(text), 0
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(text)):
+                n = 0
+                while (i + n < len(item) and j + n < len(text) and item[i + n] == text[j + n]
+                       and free_item[i + n] and free_text[j + n]):
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best[0], -best[1], -best[2]
+        if n < shortest:
+            return covered / len(item)
+        free_item[i:i + n], free_text[j:j + n] = [False] * n, [False] * n
+        covered += n
+
+
+def test_leaks_match_brute_force(spark):
+    rng, opening = random.Random(6), prose(6, 90)
+    items = [opening + " " + prose(rng.randint(10, 24), 100 + k) for k in range(12)] + ["one two three", "four five six seven", "the", "of it"]
+    texts = ["The", "of  it", "see one two three go", "four five six", prose(9, 91) + " four five six seven"]
+    for k in range(60):
+        parts = [prose(8, 200 + k), opening]
+        for _ in range(rng.randint(0, 3)):
+            words = rng.choice(items[:12]).split()
+            start = rng.randrange(len(words))
+            parts.append(" ".join(words[start:start + rng.randint(3, 20)]))
+        rng.shuffle(parts)
+        texts.append(" ".join(parts))
+    expected = set()
+    for k, text in enumerate(texts):
+        for i, item in enumerate(items):
+            a, b = item.lower().split(), text.lower().split()
+            if a == b or len(a) > 2 and plain_coverage(a, b) >= 0.5:
+                expected.add((k, i))
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id INT, text STRING")
+    got = {(r["doc_id"], r["item_id"]) for r in leakage.leaked_items(frame(spark, texts), bench).collect()}
+    assert got == expected and {(0, 14), (1, 15), (2, 12), (4, 13)} <= got and len(got) > 20
+
+
+def test_labels_of_other_documents_do_not_thin_the_sample(spark, monkeypatch):
+    docs = frame(spark, [prose(20, k) for k in range(60)])
+    labels = spark.range(200_000).selectExpr("id doc_id", "cast(id % 2 as int) quality")
+    drawn = []
+    monkeypatch.setattr(quality, "fit", lambda x, y: drawn.append(len(y)))
+    quality.train_quality(docs, labels, rows_per_label=100)
+    assert drawn == [60]
+
+
 def test_mix_meets_targets(spark):
     docs = frame(spark, [prose(50 + k, k) for k in range(60)], "a").unionAll(
         frame(spark, [prose(40, k) for k in range(4)], "b")).unionAll(frame(spark, [prose(70, 9)] * 30, "c"))
