@@ -130,15 +130,17 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
 def upsert(spark: SparkSession, path: str, schema: T.StructType, batch: DataFrame,
            keys: list[str], time_col: str, value_cols: list[str],
            id_col: str | None = "id",
-           batch_wins: Column | None = None, null_safe: bool = False) -> MergeCounts:
+           batch_wins: Column | None = None, null_safe: bool = False,
+           only_compared: list[str] | None = None) -> MergeCounts:
     """Merge ``batch`` (one row per key) into the table at ``path``.
 
     ``schema`` is the table schema without the partition column; ``value_cols``
-    are replaced on a key match.  Returns how many batch keys were inserted or
-    updated.  An empty batch writes nothing.
+    are replaced on a key match.  ``only_compared`` names batch columns that
+    ``batch_wins`` reads and the table does not store.  Returns how many batch keys
+    were inserted or updated.  An empty batch writes nothing.
     """
     # The batch is read twice (its dates, then the merge), so it is kept.
-    batch = batch.select(*[c for c in schema.fieldNames() if c != id_col]) \
+    batch = batch.select(*[c for c in schema.fieldNames() if c != id_col], *(only_compared or [])) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return _upsert(spark, path, schema, batch, keys, time_col, value_cols, id_col,

@@ -2,10 +2,11 @@
 
 A warehouse is a folder holding one Parquet table per name:
 ``cities.parquet`` (unpartitioned) and the three fact tables partitioned by
-the date of their key timestamp.  Observation and forecast rows carry the
-response they came from (``src_fetched_at``, ``src_body`` and, for
-forecasts, ``src_slot``) so that a later load can tell whether a landed record
-is newer than the stored one, whatever order batches arrive in.
+the date of their key timestamp.  Observation rows carry the response they came
+from (``src_fetched_at``, ``src_body``) so that a later load can tell whether a landed
+record is newer than the stored one, whatever order batches arrive in.  A forecast
+response has many slots, so its body is stored once, in ``forecast_bodies.parquet``, and
+slots carry its hash (``src_hash``) and their place in it (``src_slot``).
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from isotherm import schemas
-from isotherm.operators.merge import PART_COL, create_table_if_absent, read_partitioned
+from isotherm.operators.merge import PART_COL, create_table_if_absent, finish_interrupted, read_partitioned
 from isotherm.session import fresh_dir, path_exists
 from isotherm.sources.tables import WeatherTables, table_path
 
@@ -25,7 +26,18 @@ LINEAGE = [
     T.StructField("src_fetched_at", T.TimestampNTZType()),
     T.StructField("src_body", T.StringType()),
 ]
-FORECAST_LINEAGE = LINEAGE + [T.StructField("src_slot", T.IntegerType())]
+FORECAST_LINEAGE = [
+    T.StructField("src_fetched_at", T.TimestampNTZType()),
+    T.StructField("src_hash", T.StringType()),
+    T.StructField("src_slot", T.IntegerType()),
+]
+#: The bodies that stored forecast slots come from, once each.
+FORECAST_BODIES = T.StructType([
+    T.StructField("city_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("body_hash", T.StringType()),
+    T.StructField("body", T.StringType()),
+])
 
 STORED = {
     "weather_current": T.StructType(schemas.WEATHER_CURRENT.fields + LINEAGE),
@@ -44,8 +56,12 @@ class Warehouse:
     def path(self, name: str) -> str:
         return table_path(self.root, name)
 
-    def create_tables(self, snapshot: WeatherTables | None = None) -> list[str]:
-        """Create the four tables unless they exist; returns those created.
+    def create_tables(self, snapshot: WeatherTables | None = None,
+                      facts: tuple[str, ...] = tuple(STORED)) -> list[str]:
+        """Create the city table and ``facts`` unless they exist; returns those created.
+
+        A merge into an existing table that stopped half way is completed first, so no
+        job reads a table with some partitions replaced.
 
         ``snapshot`` optionally loads existing table contents (for example an
         export of an earlier store) into tables that are being created.  The
@@ -61,6 +77,9 @@ class Warehouse:
 
         def create_fact(name: str) -> bool:
             schema = STORED[name]
+            if path_exists(self.spark, self.path(name)):
+                finish_interrupted(self.spark, self.path(name), schema)
+                return False
             initial = None
             if snapshot is not None:
                 initial = snapshot.read(name)
@@ -72,7 +91,7 @@ class Warehouse:
 
         with ThreadPoolExecutor(max_workers=1 + len(STORED)) as pool:
             jobs = {"cities": pool.submit(create_cities)}
-            jobs.update({name: pool.submit(create_fact, name) for name in STORED})
+            jobs.update({name: pool.submit(create_fact, name) for name in facts})
             return [name for name, job in jobs.items() if job.result()]
 
     def cities(self) -> DataFrame:

@@ -24,18 +24,19 @@ FORECAST_COLUMNS = ["city_id", "fetched_at", "ts_forecast_utc", *FORECAST_MEASUR
 
 # ------------------------------------------------------------ parsing
 
-def parse_current(payloads: DataFrame) -> DataFrame:
+def parse_current(payloads: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Every landed current-conditions record with its fields and outcome.
 
     Columns: city_id, fetched_at, body, reason (NULL when valid) and the
-    eleven observation columns.
+    observation columns; only those in ``fields``, if given, are looked up.
     """
     v = F.col("_v")
     parsed = P.with_parsed(payloads.select("city_id", "fetched_at", "body"))
     reason = P.reject_reason(P.is_object("body", "_v"), P.integer_at(v, "$.dt"),
                              P.has_key(v, "$.main.temp"))
     return once_per_row(parsed.select("city_id", "fetched_at", "body", reason.alias("reason"),
-                                      *P.current_fields(v)))
+                                      *[c for name, c in zip(CURRENT_COLUMNS[2:], P.current_fields(v))
+                                        if fields is None or name in fields]))
 
 
 def once_per_row(df: DataFrame) -> DataFrame:
@@ -48,14 +49,14 @@ def once_per_row(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
-def observations(payloads: DataFrame) -> DataFrame:
+def observations(payloads: DataFrame, fields: list[str] = CURRENT_COLUMNS[2:]) -> DataFrame:
     """Valid current-conditions records as observation rows, duplicates kept."""
-    return parse_current(payloads).where(F.col("reason").isNull()).select(*CURRENT_COLUMNS)
+    return parse_current(payloads, fields).where(F.col("reason").isNull()).select("city_id", "fetched_at", *fields)
 
 
 def current_rejected(payloads: DataFrame) -> DataFrame:
     """Records that cannot become an observation, with the first reason."""
-    return (parse_current(payloads).where(F.col("reason").isNotNull())
+    return (parse_current(payloads, []).where(F.col("reason").isNotNull())
             .select("city_id", "fetched_at", "body", "reason"))
 
 
@@ -64,8 +65,9 @@ def parse_forecast(payloads: DataFrame) -> DataFrame:
 
     One row per malformed body (slot_index NULL) and one per element of the
     ``list`` of every well-formed body.  A missing, null or empty list gives
-    no rows.  Columns: city_id, fetched_at, body, slot_index, slot (JSON
-    text), reason and the forecast columns.
+    no rows.  Columns: city_id, fetched_at, body_hash, slot_index, slot (JSON
+    text), reason and the forecast columns.  Slots carry the hash of their body
+    only, so nothing grows with the slots that a body has.
 
     Each body is parsed once: a malformed body becomes a single marker element
     in the same explode that unnests the slots of good bodies.
@@ -76,7 +78,7 @@ def parse_forecast(payloads: DataFrame) -> DataFrame:
     marker = F.array(F.lit(None).cast("variant"))
     elements = F.when(F.col("_ok"), F.coalesce(slots, F.array().cast("array<variant>"))) \
         .otherwise(marker)
-    exploded = bodies.select("city_id", "fetched_at", "body", "_ok",
+    exploded = bodies.select("city_id", "fetched_at", F.sha2("body", 256).alias("body_hash"), "_ok",
                              F.posexplode(elements).alias("_i", "_s"))
     s = F.col("_s")
     ok = F.col("_ok")
@@ -86,7 +88,7 @@ def parse_forecast(payloads: DataFrame) -> DataFrame:
     fields = [F.when(ok, c) for c in P.forecast_fields(s)]
     names = [n for n, _ in _FORECAST_TYPES]
     return exploded.select(
-        "city_id", "fetched_at", "body",
+        "city_id", "fetched_at", "body_hash",
         F.when(ok, F.col("_i")).cast("int").alias("slot_index"),
         F.when(ok, F.to_json(s)).alias("slot"), reason.alias("reason"),
         *[f.alias(n) for f, n in zip(fields, names)])
@@ -141,23 +143,50 @@ def current_batch(payloads: DataFrame, cities: DataFrame | None) -> DataFrame:
     return newest_observations(rows)
 
 
-def newest_forecast_slots(rows: DataFrame) -> DataFrame:
-    """One forecast per (city_id, ts_forecast_utc): newest response, later slot."""
-    winner = F.max(F.struct("fetched_at", "body", "slot_index", *FORECAST_MEASURES)).alias("_w")
-    return (rows.groupBy("city_id", "ts_forecast_utc")
+def response_bodies(payloads: DataFrame) -> DataFrame:
+    """The bodies of landed responses with their hashes."""
+    return (payloads.where(F.col("body").isNotNull())
+            .select("city_id", "fetched_at", F.sha2("body", 256).alias("body_hash"), "body"))
+
+
+def tied_bodies(bodies: DataFrame) -> DataFrame:
+    """For responses that have different bodies, which bodies each one beats.
+
+    Of responses fetched at the same moment the greatest body counts.  That is rare, so
+    texts are compared for such responses only: ``beats`` holds the hashes of the bodies up
+    to a row's own.
+    """
+    key = ["city_id", "fetched_at"]
+    several = bodies.groupBy(*key).agg(F.min("body_hash").alias("a"), F.max("body_hash").alias("b")).where("a < b")
+    ordered = (bodies.join(several.select(*key), key, "left_semi").groupBy(*key)
+               .agg(F.sort_array(F.collect_set(F.struct("body", "body_hash"))).alias("all")))
+    return (ordered.select(*key, F.transform("all", lambda x: x["body_hash"]).alias("all"))
+            .select(*key, "all", F.posexplode("all").alias("place", "body_hash"))
+            .select(*key, "body_hash", F.slice("all", F.lit(1), F.col("place") + 1).alias("beats")))
+
+
+def newest_forecast_slots(rows: DataFrame, ties: DataFrame) -> DataFrame:
+    """One forecast per (city_id, ts_forecast_utc): newest response, greatest body, later slot.
+
+    ``ties`` are the ``tied_bodies`` of the responses that ``rows`` come from.
+    """
+    ranked = rows.join(ties, ["city_id", "fetched_at", "body_hash"], "left")
+    winner = F.max(F.struct("fetched_at", F.coalesce(F.size("beats"), F.lit(0)).alias("rank"), "slot_index", "body_hash",
+                            "beats", *FORECAST_MEASURES)).alias("_w")
+    return (ranked.groupBy("city_id", "ts_forecast_utc")
             .agg(winner, F.count("*").alias("n_records"))
             .select("city_id", "ts_forecast_utc",
                     *[F.col(f"_w.{c}").alias(c) for c in FORECAST_MEASURES],
-                    F.col("_w.fetched_at").alias("fetched_at"), F.col("_w.body").alias("body"),
-                    F.col("_w.slot_index").alias("slot_index"), "n_records"))
+                    *[F.col(f"_w.{c}").alias(c) for c in ("fetched_at", "body_hash", "beats", "slot_index")],
+                    "n_records"))
 
 
 def forecast_batch(payloads: DataFrame, cities: DataFrame | None) -> DataFrame:
     """Newest slot per key; a slot whose time is null has no key and is left out."""
-    rows = parse_forecast(payloads).where(F.col("reason").isNull() & F.col("ts_forecast_utc").isNotNull())
     if cities is not None:
-        rows = rows.join(active_city_ids(cities), "city_id", "left_semi")
-    return newest_forecast_slots(rows)
+        payloads = payloads.join(active_city_ids(cities), "city_id", "left_semi")
+    rows = parse_forecast(payloads).where(F.col("reason").isNull() & F.col("ts_forecast_utc").isNotNull())
+    return newest_forecast_slots(rows, tied_bodies(response_bodies(payloads)))
 
 
 # ------------------------------------------------------------ queries
@@ -223,7 +252,7 @@ def delivery_delays(obs: DataFrame, late_after_s: int = 3600) -> DataFrame:
 
 def late_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery delay of landed observations per city."""
-    return delivery_delays(observations(WeatherTables(spark, tables_dir).current_payloads))
+    return delivery_delays(observations(WeatherTables(spark, tables_dir).current_payloads, ["ts_utc"]))
 
 
 def repeated_keys(obs: DataFrame) -> DataFrame:
@@ -257,7 +286,7 @@ def distinct_keys_per_day(obs: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct observations landed per day."""
-    return distinct_keys_per_day(observations(WeatherTables(spark, tables_dir).current_payloads))
+    return distinct_keys_per_day(observations(WeatherTables(spark, tables_dir).current_payloads, ["ts_utc"]))
 
 
 def revisions(slots: DataFrame) -> DataFrame:

@@ -20,14 +20,13 @@ def start_ingest(spark: SparkSession, kind: str, landing_dir: str, warehouse: st
     """Start loading landed ``kind`` ('current' or 'forecast') responses.
 
     Each micro-batch is validated, reduced to one row per key and merged into
-    the warehouse table; rejects go to the quarantine folder labelled by the
-    micro-batch id.
+    the warehouse table; rejects go to the quarantine table, once each.
     """
     wh = Warehouse(spark, warehouse)
     load = {"current": load_current, "forecast": load_forecast}[kind]
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        load(wh, batch, batch_label=f"{kind}-{batch_id}")
+        load(wh, batch)
 
     stream = payload_stream(spark, landing_dir, file_glob, max_files_per_trigger)
     writer = (stream.writeStream.queryName(f"ingest_{kind}_{abs(hash(warehouse)) % 10**8}")
@@ -41,7 +40,7 @@ def _run_once(spark: SparkSession, kind: str, tables_dir: str, warehouse: str |
               checkpoint_dir: str | None, max_files_per_trigger: int | None) -> Warehouse:
     t = WeatherTables(spark, tables_dir)
     wh = Warehouse(spark, warehouse or fresh_dir(spark, "warehouse"))
-    wh.create_tables(snapshot=t)
+    wh.create_tables(snapshot=t, facts=(f"weather_{kind}",))
     q = start_ingest(spark, kind, tables_dir, wh.root,
                      checkpoint_dir or fresh_dir(spark, f"checkpoint-ingest-{kind}"),
                      file_glob=f"{kind}_payloads.parquet",

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 from pyspark.sql import functions as F
 
 from isotherm.plans import ingest
 from isotherm.plans.catalog import Warehouse
-from isotherm.plans.load import etl_run, ingest_forecast
+from isotherm.plans.load import etl_run, ingest_forecast, load_current, load_forecast
 from isotherm.session import fresh_dir
 from isotherm.sources.tables import WeatherTables
 from tests.conftest import assert_same_rows, data_dir, duck
@@ -72,3 +75,39 @@ def test_reject_counts_only_active_cities(spark):
         .join(active, "city_id", "left_semi").count()
     report = {r["target"]: r for r in etl_run(spark, root).collect()}
     assert report["weather_current"]["n_rejected"] == expected
+
+
+def landed(spark, *rows):
+    return spark.createDataFrame([(1, dt.datetime(2024, 1, 1, hour), body) for hour, body in rows],
+                                 "city_id BIGINT, fetched_at TIMESTAMP_NTZ, body STRING")
+
+
+def test_rejects_are_quarantined_once_as_the_landing_grows(spark):
+    wh = Warehouse(spark, fresh_dir(spark, "quarantine"))
+    wh.create_tables()
+    spark.createDataFrame([(1, "A", "PL", 1.0, 1.0, True)], wh.cities().schema).write.mode("append").parquet(wh.path("cities"))
+    rows = [(1, "{broken"), (1, "{broken"), (2, "{}"), (3, None)]
+    for n in (2, 3, 4, 4):
+        assert load_current(wh, landed(spark, *rows[:n]))[1] == n
+        load_forecast(wh, landed(spark, *rows[:n]))
+    found = spark.read.parquet(f"{wh.root}/current_rejects.parquet").collect()
+    assert sorted((r.fetched_at.hour, r.reason) for r in found) == [(1, "malformed"), (2, "missing_dt"), (3, "malformed")]
+    assert spark.read.parquet(f"{wh.root}/forecast_rejects.parquet").count() == 2
+
+
+def test_greatest_body_wins_among_equally_new_forecasts_in_any_order(spark):
+    def body(temp, note):
+        slots = [{"dt": 1704067200 + 10800 * k, "main": {"temp": temp + k}} for k in range(3)]
+        return json.dumps({"a": note, "list": slots + [{"dt": 1704067200, "main": {"temp": temp + 9}}]})
+
+    low, high, old = (5, body(1.0, "low")), (5, body(2.0, "lox")), (4, body(3.0, "z"))
+    for order in ([low, high, old], [high, old, low], [old, low, high, high]):
+        for size in (1, 4):
+            wh = Warehouse(spark, fresh_dir(spark, "ties"))
+            wh.create_tables()
+            spark.createDataFrame([(1, "A", "PL", 1.0, 1.0, True)], wh.cities().schema).write.mode("append").parquet(
+                wh.path("cities"))
+            for k in range(0, len(order), size):
+                load_forecast(wh, landed(spark, *order[k:k + size]))
+            assert [r.temp_c for r in wh.table("weather_forecast").orderBy("ts_forecast_utc").collect()] == [11.0, 3.0, 4.0]
+            assert spark.read.parquet(f"{wh.root}/forecast_bodies.parquet").count() == 3
