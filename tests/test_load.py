@@ -7,9 +7,12 @@ import json
 
 from pyspark.sql import functions as F
 
+from isotherm import schemas
 from isotherm.plans import ingest
 from isotherm.plans.catalog import Warehouse
 from isotherm.plans.load import etl_run, ingest_forecast, load_current, load_forecast
+from isotherm.plans.repair import repair_observations
+from isotherm.plans.restatement import kpi_restatement
 from isotherm.session import fresh_dir
 from isotherm.sources.tables import WeatherTables
 from tests.conftest import assert_same_rows, data_dir, duck
@@ -111,3 +114,26 @@ def test_greatest_body_wins_among_equally_new_forecasts_in_any_order(spark):
                 load_forecast(wh, landed(spark, *order[k:k + size]))
             assert [r.temp_c for r in wh.table("weather_forecast").orderBy("ts_forecast_utc").collect()] == [11.0, 3.0, 4.0]
             assert spark.read.parquet(f"{wh.root}/forecast_bodies.parquet").count() == 3
+
+
+def test_a_load_moves_accuracy_figures_once(spark):
+    warehouse = fresh_dir(spark, "restated")
+    assert kpi_restatement(spark, data_dir("sf0.001"), warehouse).count() > 0
+    assert kpi_restatement(spark, data_dir("sf0.001"), warehouse).count() == 0
+
+
+def test_repaired_table_differs_in_faulty_readings_only(spark):
+    folder = fresh_dir(spark, "repaired")
+    start = dt.datetime(2024, 1, 1, 23, 20)
+    temps = [1.0, 1.5, 30.0, 2.0, None, 2.5, 3.0, 9.0]
+    rows = [(k, 1, start + dt.timedelta(minutes=10 * k), temp) for k, temp in enumerate(temps)]
+    current = spark.createDataFrame([*rows, (90, None, start, 99.0), (91, 2, start, 50.0)],
+                                    "id BIGINT, city_id BIGINT, ts_utc TIMESTAMP_NTZ, temp_c DOUBLE")
+    whole = current.select(*[current[f.name] if f.name in current.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                             for f in schemas.WEATHER_CURRENT.fields])
+    whole.write.parquet(f"{folder}/in/weather_current.parquet")
+    found = repair_observations(spark, f"{folder}/in", f"{folder}/out")
+    assert [tuple(r)[3:] for r in found.orderBy("id").collect()] == [(30.0, 4, 1.75)]
+    repaired = spark.read.parquet(f"{folder}/out/weather_current.parquet")
+    assert repaired.exceptAll(whole).select("id", "temp_c").collect() == [(2, 1.75)]
+    assert repaired.count() == whole.count()

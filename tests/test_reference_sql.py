@@ -13,7 +13,7 @@ import pytest
 from tests.conftest import assert_same_rows, data_dir, duck
 
 MODULES = ["observations", "accuracy", "forecasts", "ingest", "training", "catalog",
-           "outlook", "correction"]
+           "outlook", "correction", "repair", "restatement", "energy"]
 STREAM_SQL = ["stream_heat_daily", "stream_latest_conditions", "stream_payload_rate",
               "stream_alerts_by_day"]
 
