@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 from collections import Counter
@@ -137,6 +138,26 @@ def test_repeated_passage_is_cut_and_the_rest_kept(spark):
     assert got[1]["text"].startswith(prose(45, 53)) and got[1]["text"].endswith(prose(30, 54))
 
 
+def test_repeated_runs_are_cut_to_the_word(spark):
+    runs, texts, own, seed = {17: 30, 20: 30, 25: 30, 30: 30, 50: 30}, [], [], itertools.count(1000)
+    for n, times in runs.items():
+        for _ in range(times):
+            run = prose(n, next(seed))
+            texts.append(" ".join((prose(60, next(seed)), run, prose(60, next(seed)))))
+            own.append((n, prose(40, next(seed)), prose(50, next(seed))))
+            texts.append(" ".join((own[-1][1], run.upper(), own[-1][2])))
+    texts.append(" ".join((prose(30, 1), prose(40, 2), prose(9, 3), prose(40, 2), prose(9, 4))))
+    got = {r["doc_id"]: r for r in passages.cut_repeated_passages(frame(spark, texts)).collect()}
+    share = Counter()
+    for k, (n, before, after) in enumerate(own):
+        assert got[2 * k]["text"] == texts[2 * k]
+        text, cut = got[2 * k + 1]["text"], got[2 * k + 1]["cut_words"]
+        assert text in (texts[2 * k + 1], f"{before}  {after}") or abs(cut - n) <= 2
+        share[n] += min(cut, n) / n / runs[n]
+    assert share[25] > 0.8 and share[30] > 0.9 and share[50] > 0.99, share
+    assert got[300]["text"] == " ".join((prose(30, 1), prose(40, 2), prose(9, 3), "", prose(9, 4)))
+
+
 def test_blanks_between_words_do_not_move_chunks():
     np, text = passages.np, prose(400, 56)
     found = [passages.passages(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)]))[0].tolist()
