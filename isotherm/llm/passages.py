@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from isotherm.llm.words import IN_WORD, LETTER_VALUES, mix, powers, text_blocks, word_hashes, word_spans
-from isotherm.session import shared_dir
+from isotherm.session import fresh_dir
 
 #: Words that a cut run has at least, words of an anchor, and words of a chunk on average.
 PASSAGE_WORDS, ANCHOR_WORDS, CHUNK_WORDS = 16, 8, 4
@@ -217,12 +217,14 @@ def cut_repeated_passages(docs: DataFrame, carried: tuple[str, ...] = ()) -> Dat
     passages.  Rows with a null id lose only what repeats within themselves.  Carried columns
     must not be named ``repeated``, ``beside``, ``cut_words`` or ``spans``.
     """
-    shared_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    written = fresh_dir(spark, "repeats")
     texts = docs.select("doc_id", "text", *carried)
     identified = texts.select("doc_id", "text").where("doc_id is not null")
     found = identified.mapInArrow(_digests, "doc_id long, digest long")
-    owners = (found.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-              .where("owner < last").select("digest", "owner").checkpoint())
+    (found.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+     .where("owner < last").select("digest", "owner").write.parquet(written))
+    owners = spark.read.parquet(written)
     edges = (identified.mapInArrow(_edges(_repeat_map(owners)), "owner long, digest long, before binary, after binary")
              .join(owners, ["digest", "owner"], "left_semi").groupBy("digest")
              .agg(F.min(F.struct("before", "after")).alias("near")))
