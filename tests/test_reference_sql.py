@@ -13,7 +13,7 @@ import pytest
 from tests.conftest import assert_same_rows, data_dir, duck
 
 MODULES = ["observations", "accuracy", "forecasts", "ingest", "training", "catalog",
-           "outlook", "correction", "repair", "restatement", "energy"]
+           "outlook", "correction", "repair", "restatement", "energy", "archive"]
 STREAM_SQL = ["stream_heat_daily", "stream_latest_conditions", "stream_payload_rate",
               "stream_alerts_by_day"]
 
@@ -28,6 +28,7 @@ def _cases():
                 if callable(getattr(mod, name, None)):
                     out.append((f"isotherm.plans.{m}", name))
     out += [("isotherm.streaming.summaries", n) for n in STREAM_SQL]
+    out.append(("isotherm.streaming.changes", "stream_alert_changes"))
     return out
 
 
