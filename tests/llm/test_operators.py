@@ -7,6 +7,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -347,3 +348,26 @@ def test_language_and_quality_on_held_out_rows(spark):
     network = quality.train_quality(marked.where("doc_id < 40"), labels)
     scores = quality.score_quality(marked.where("doc_id >= 40"), network).collect()
     assert all((r["score"] > 0.5) == (r["doc_id"] % 4 != 0) for r in scores)
+
+
+def test_words_used_alike_get_similar_vectors(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for k in range(400):  # 'cat' and 'dog' stand among the same words, 'tax' among others
+        animal, verbs, nouns = ("cat", "dog")[k % 2], ["eats", "sleeps", "purrs"], ["food", "mat", "sofa"]
+        near = [str(rng.choice(verbs)), str(rng.choice(nouns))]
+        rows.append((k, f"the {near[1]} {animal} {near[0]} quietly . every invoice {rng.choice(['raises', 'lowers'])} tax "
+                        f"{rng.choice(['returns', 'refunds'])} yearly"))
+    docs = spark.createDataFrame([*rows, (400, None), (401, ""), (402, "once")], "doc_id long, text string")
+    words = quality.word_vectors(docs.repartition(5), min_share=1 / 1000)
+    again = quality.word_vectors(docs.coalesce(1), min_share=1 / 1000)
+    assert np.array_equal(words.hashes, again.hashes) and np.array_equal(words.vectors, again.vectors)
+
+    def vector(word):
+        data = np.frombuffer(word.encode(), np.uint8)
+        place = words.places(quality.word_hashes(data, np.array([0]), np.array([len(data) - 1])))[0]
+        found = words.vectors[place]
+        return found / max(np.linalg.norm(found), 1e-9)
+
+    assert vector("cat") @ vector("dog") > 0.8 > 0.3 > vector("cat") @ vector("tax")
+    assert not vector("once").any()  # too rare
