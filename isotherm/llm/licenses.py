@@ -10,11 +10,20 @@ template is a notice with a span of words.
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
+    "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution.")
+
 #: Wording by label. Short forms stand for notices that only name their licence.
 TEMPLATES = {
     "mit": [
@@ -35,11 +44,17 @@ TEMPLATES = {
         "Public License as published by the Free Software Foundation",
     ],
     "lgpl": ["under the terms of the GNU Lesser General Public License"],
+    "agpl": ["GNU Affero General Public License"],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
         "licensed under the BSD license",
     ],
+    "bsd-2-clause": [_BSD_CONDITIONS],
+    "bsd-3-clause": [
+        _BSD_CONDITIONS + " 3. Neither the name of the copyright holder nor the names of its contributors may be used "
+        "to endorse or promote products derived from this software without specific prior written permission.",
+    ],
     "isc": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted",
@@ -48,6 +63,30 @@ TEMPLATES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
         "licensed under the Mozilla Public License",
     ],
+    "epl": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License",
+        "licensed under the Eclipse Public License",
+    ],
+    "boost": [
+        "Distributed under the Boost Software License, Version 1.0",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+        "and accompanying documentation covered by this license",
+    ],
+    "zlib": [
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+        "to alter it and redistribute it freely",
+    ],
+    "unlicense": [
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+        "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, "
+        "for any purpose, commercial or non-commercial, and by any means.",
+    ],
+    "cc0": [
+        "Licensed under CC0 1.0",
+        "Creative Commons CC0 1.0 Universal",
+        "has dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under "
+        "copyright law",
+    ],
     "cc-by": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
     "cc-by-sa": [
         "Licensed under CC BY-SA 4.0",
@@ -58,6 +97,16 @@ TEMPLATES = {
         "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     ],
 }
+#: How licence identifiers in source files begin, by label.
+IDENTIFIERS = {
+    "mit": "MIT", "apache": "Apache", "gpl": "GPL", "lgpl": "LGPL", "agpl": "AGPL", "bsd-2-clause": "BSD-2-Clause",
+    "bsd-3-clause": "BSD-3-Clause", "isc": "ISC", "mpl": "MPL", "epl": "EPL", "boost": "BSL", "zlib": "Zlib",
+    "unlicense": "Unlicense", "cc0": "CC0", "cc-by": "CC-BY-4.0", "cc-by-sa": "CC-BY-SA-4.0", "cc-by-nc": "CC-BY-NC-4.0",
+}
+for _label, _identifier in IDENTIFIERS.items():
+    TEMPLATES[_label].append(f"SPDX-License-Identifier: {_identifier}")
+#: Labels whose wording also stands in longer ones, which then replace them.
+LONGER = {"bsd": ("bsd-2-clause", "bsd-3-clause"), "bsd-2-clause": ("bsd-3-clause",)}
 #: Phrases that name a licence wherever their words stand together.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -196,9 +245,20 @@ class Scanner:
                         done.append((k, chain))
                     open_chains[k] = [start, place, end, length]
         done += open_chains.items()
-        return sorted((self.labels[k], first, last, min(1.0, covered / len(self.automaton.sequences[k])))
-                      for k, (first, last, _, covered) in done
-                      if covered >= self.min_coverage * len(self.automaton.sequences[k]))
+        found = sorted((self.labels[k], first, last, min(1.0, covered / len(self.automaton.sequences[k])))
+                       for k, (first, last, _, covered) in done
+                       if covered >= self.min_coverage * len(self.automaton.sequences[k]))
+        return [notice for notice in found if not self._within_longer(notice, found)]
+
+    @staticmethod
+    def _within_longer(notice: tuple[str, int, int, float], found: list[tuple[str, int, int, float]]) -> bool:
+        """Whether the notice is part of one of a longer licence that repeats its wording."""
+        label, first, last, _ = notice
+        for longer in LONGER.get(label, ()):
+            at = bisect_right(found, (longer, first, math.inf, math.inf)) - 1
+            if at >= 0 and found[at][0] == longer and found[at][2] >= last:
+                return True
+        return False
 
 
 def license_spans(docs: DataFrame, templates: dict[str, list[str]] | None = None,

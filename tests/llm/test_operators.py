@@ -371,3 +371,37 @@ def test_words_used_alike_get_similar_vectors(spark):
 
     assert vector("cat") @ vector("dog") > 0.8 > 0.3 > vector("cat") @ vector("tax")
     assert not vector("once").any()  # too rare
+
+
+@pytest.mark.parametrize("text,labels", [
+    (licenses.TEMPLATES["bsd-2-clause"][0], {"bsd-2-clause"}),
+    (licenses.TEMPLATES["bsd-3-clause"][0].replace("the copyright holder", "Example Ltd."), {"bsd-3-clause"}),
+    ("This program is free software: you can redistribute it under the terms of the GNU Affero General Public License",
+     {"agpl"}),
+    (licenses.TEMPLATES["bsd"][0] + ": none", {"bsd"}),
+    ("Anyone is free to copy. " + licenses.TEMPLATES["unlicense"][0], {"unlicense"}),
+    ("To the extent possible, this is licensed under CC0 1.0", {"cc0"}),
+    ("// SPDX-License-Identifier: BSD-3-Clause", {"bsd-3-clause"}),
+    ("# SPDX-License-Identifier: LGPL-3.0-only", {"lgpl"}),
+    ("SPDX-License-Identifier: CC-BY-SA-4.0", {"cc-by-sa"}),
+    ("SPDX-License-Identifier: LicenseRef-Own", set()),
+    ("Redistribution in other forms needs our permission. Anyone is free to copy the list of conditions.", set()),
+])
+def test_licences_get_their_own_labels(text, labels):
+    scanner = licenses.Scanner(licenses.TEMPLATES, licenses.PHRASES, 3, 20, 0.8)
+    prefix = prose(30, 4)
+    _, notices = scanner.scan(licenses.words(f"{prefix} {text} {prose(30, 5)}"))
+    assert {label for label, *_ in notices} == labels
+    assert all(first >= 30 for _, first, _, _ in notices)
+
+
+def test_licence_phrases_equal_a_plain_search(spark):
+    rng = random.Random(8)
+    parts = ["MIT", "license", "License,", "apache", "general", "public", "GNU", "the", "mit-license", "é"]
+    texts = [" ".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(300)]
+    got = {r["doc_id"]: r for r in licenses.license_spans(frame(spark, texts)).collect()}
+    for k, text in enumerate(texts):
+        own = licenses.words(text)
+        places = sorted((i, label) for phrase, label in licenses.PHRASES.items() for i in range(len(own))
+                        if own[i:i + len(phrase.split())] == phrase.encode().split())
+        assert sorted((p["start"], p["label"]) for p in got[k]["phrases"]) == places
