@@ -22,11 +22,14 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from isotherm.llm.folds import held_out, share_sampled
 from isotherm.llm.words import LETTER_VALUES, mix, text_blocks, word_hashes, word_spans
+from isotherm.session import fresh_dir
 
 #: Entries of a pooled vector per kind of token, and labelled rows (about) per label.
 DIMENSIONS, LABELLED_ROWS = 256, 4000
 #: Entries of a word's vector, words to each side that shape it, and the share of all words from which a word has one.
 WORD_DIMENSIONS, REACH, MIN_SHARE = 64, 2, 1 / 50_000
+#: Words that a task counts before it hands the counts on.
+COUNTED_AT_ONCE = 1 << 21
 WIDTH = 3 * DIMENSIONS + WORD_DIMENSIONS + 1
 HIDDEN, STEPS, RATE, DECAY = 24, 600, 0.01, 1e-3
 
@@ -113,17 +116,29 @@ def word_vectors(docs: DataFrame, min_share: float = MIN_SHARE) -> WordVectors:
     """
     texts = docs.select("text")
 
+    def counted(blocks: list[np.ndarray]) -> pa.RecordBatch:
+        found, counts = np.unique(np.concatenate(blocks), return_counts=True)
+        everything = np.arange(len(found) + 1) == 0  # the null word counts all words
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.append(np.uint64(0), found).view(np.int64), mask=everything),
+             pa.array(np.append(counts.sum(), counts).astype(np.int64))], ["word", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for words, _ in _words_of(batches):
-            found, counts = np.unique(words, return_counts=True)
-            yield pa.RecordBatch.from_arrays(  # the null word counts all words
-                [pa.array([None, *found.view(np.int64).tolist()], pa.int64()),
-                 pa.array(np.append(len(words), counts), pa.int64())], ["word", "n"])
-
-    most = (texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), F.asc_nulls_first("word")).limit(int(1 / min_share) + 1).collect())
-    total = most[0].n if most else 0
-    hashes = np.sort(np.array([r.word for r in most[1:] if r.n >= min_share * total], np.int64).view(np.uint64))
+            held.append(words)
+            if sum(map(len, held)) >= COUNTED_AT_ONCE:
+                yield counted(held)
+                held = []
+        if held:
+            yield counted(held)
+
+    path = fresh_dir(docs.sparkSession, "word-counts")
+    texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(path)
+    counts = docs.sparkSession.read.parquet(path)
+    total = sum(r.n for r in counts.where("word is null").collect())
+    frequent = counts.where(F.col("word").isNotNull() & (F.col("n") >= min_share * total)).select("word").toArrow()
+    hashes = np.sort(frequent["word"].to_numpy().astype(np.int64).view(np.uint64))
     known = WordVectors(hashes, np.zeros((len(hashes) + 1, WORD_DIMENSIONS), np.float32))
     if not len(hashes):
         return known
