@@ -16,6 +16,7 @@ is not atomic across partitions.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -26,6 +27,7 @@ from pyspark.sql import types as T
 from isotherm.session import matching_paths, path_exists, remove_own_dir, write_text
 
 PART_COL = "part_date"
+LAST_BATCH = "last_batch"
 
 
 def by_partition(df: DataFrame, *cols: str) -> DataFrame:
@@ -48,7 +50,8 @@ class MergeCounts:
 def merge_rows(stored: DataFrame, batch: DataFrame, keys: list[str],
                value_cols: list[str], id_col: str | None = "id",
                first_new_id: Column | int = 1,
-               batch_wins: Column | None = None, null_safe: bool = False) -> DataFrame:
+               batch_wins: Column | None = None, null_safe: bool = False,
+               added: Collection[str] = ()) -> DataFrame:
     """Full outer join of stored rows and batch rows on ``keys``.
 
     Rows only in ``stored`` are kept unchanged.  Rows only in ``batch`` are
@@ -56,7 +59,9 @@ def merge_rows(stored: DataFrame, batch: DataFrame, keys: list[str],
     key match the stored id is kept and every column in ``value_cols`` comes
     from the batch, NULLs included, unless ``batch_wins`` (an expression over
     ``s.*`` and ``b.*``) says the stored row is newer.  NULL key parts never
-    match unless ``null_safe`` (for summary tables where NULL is a group).  Adds ``_action``: 'kept', 'inserted' or 'updated'.
+    match unless ``null_safe`` (for summary tables where NULL is a group).  Columns in
+    ``added`` are running totals: the batch's value is added to the stored one.
+    Adds ``_action``: 'kept', 'inserted' or 'updated'.
     """
     s = stored.withColumn("_in_s", F.lit(True)).alias("s")
     b = batch.withColumn("_in_b", F.lit(True)).alias("b")
@@ -76,7 +81,10 @@ def merge_rows(stored: DataFrame, batch: DataFrame, keys: list[str],
     for k in keys:
         out.append(F.when(in_s, F.col(f"s.{k}")).otherwise(F.col(f"b.{k}")).alias(k))
     for c in value_cols:
-        out.append(F.when(take_b, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
+        new = F.col(f"b.{c}")
+        if c in added:
+            new = F.when(in_s, F.col(f"s.{c}") + new).otherwise(new)
+        out.append(F.when(take_b, new).otherwise(F.col(f"s.{c}")).alias(c))
     action = (F.when(~in_b, F.lit("kept"))
               .when(in_s, F.lit("updated"))
               .otherwise(F.lit("inserted")))
@@ -131,7 +139,7 @@ def upsert(spark: SparkSession, path: str, schema: T.StructType, batch: DataFram
            keys: list[str], time_col: str, value_cols: list[str],
            id_col: str | None = "id",
            batch_wins: Column | None = None, null_safe: bool = False,
-           only_compared: list[str] | None = None) -> MergeCounts:
+           only_compared: list[str] | None = None, added: Collection[str] = ()) -> MergeCounts:
     """Merge ``batch`` (one row per key) into the table at ``path``.
 
     ``schema`` is the table schema without the partition column; ``value_cols``
@@ -144,11 +152,26 @@ def upsert(spark: SparkSession, path: str, schema: T.StructType, batch: DataFram
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return _upsert(spark, path, schema, batch, keys, time_col, value_cols, id_col,
-                       batch_wins, null_safe)
+                       batch_wins, null_safe, added)
     finally:
         batch.unpersist()
 
 
+def add_once(spark: SparkSession, path: str, schema: T.StructType, counts: DataFrame, keys: list[str],
+             time_col: str, batch_id: int) -> MergeCounts:
+    """Add a micro-batch's counts to the running totals at ``path``, once however often it is replayed.
+
+    Every row keeps the number of the last micro-batch that it counts in ``last_batch``, so a
+    replay finds the rows it reached before and leaves them as they are.  All columns but
+    ``keys`` and ``last_batch`` are totals.  The table belongs to one stream and its
+    checkpoint: a stream started anew needs a new table.
+    """
+    totals = [c for c in schema.fieldNames() if c not in (*keys, LAST_BATCH)]
+    return upsert(spark, path, schema, counts.withColumn(LAST_BATCH, F.lit(batch_id).cast("long")), keys,
+                  time_col, [*totals, LAST_BATCH], id_col=None, null_safe=True, added=totals,
+                  batch_wins=F.col(f"s.{LAST_BATCH}") < F.col(f"b.{LAST_BATCH}"))
+
+
 def _replace_partitions(spark: SparkSession, path: str, schema: T.StructType, staging: str) -> None:
     """Put the staged rows in place of the dates that they cover."""
     staged = spark.read.schema(T.StructType(schema.fields + [T.StructField(PART_COL, T.DateType())])).parquet(staging)
@@ -175,7 +198,7 @@ def finish_interrupted(spark: SparkSession, path: str, schema: T.StructType) ->
 
 
 def _upsert(spark, path, schema, batch, keys, time_col, value_cols, id_col, batch_wins,
-            null_safe) -> MergeCounts:
+            null_safe, added) -> MergeCounts:
     # Touched dates: one per calendar day in the batch, a short list.
     dates = [r[0] for r in batch.select(F.to_date(time_col).alias("d"))
              .where(F.col("d").isNotNull()).distinct().collect()]
@@ -190,7 +213,7 @@ def _upsert(spark, path, schema, batch, keys, time_col, value_cols, id_col, batc
         first_new_id = (top + 1) if top is not None else 1
     merged = merge_rows(touched, batch, keys, value_cols, id_col=id_col,
                         first_new_id=first_new_id, batch_wins=batch_wins,
-                        null_safe=null_safe)
+                        null_safe=null_safe, added=added)
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
     (by_partition(merged.withColumn(PART_COL, F.to_date(time_col)), PART_COL)
      .write.mode("errorifexists").partitionBy(PART_COL).parquet(staging))

@@ -310,19 +310,25 @@ def forecast_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lead_time_errors(fc_payloads: DataFrame, cur_payloads: DataFrame,
                      tolerance_seconds: float = 600.0) -> DataFrame:
-    """Provider forecast error by lead time against landed observations."""
+    """Provider forecast error by lead time against landed observations.
+
+    Forecasts that agree in city, valid time, lead and temperature are matched as one row with
+    their number, so a city polled every few seconds sends no more rows than others.
+    """
     lead = F.floor(exact_seconds_between(F.col("fetched_at"), F.col("ts_forecast_utc"))
                    / F.lit(3600.0)).cast("int")
     fc = (forecast_slots(fc_payloads).where(F.col("temp_c").isNotNull()).distinct()
           .withColumn("lead_h", lead).where(F.col("lead_h") >= 0)
-          .select("city_id", "ts_forecast_utc", "lead_h", F.col("temp_c").alias("fc_temp")))
+          .groupBy("city_id", "ts_forecast_utc", "lead_h", F.col("temp_c").alias("fc_temp"))
+          .agg(F.count("*").alias("n")))
     obs = current_batch(cur_payloads, None).select("city_id", "ts_utc", "temp_c")
     matched = nearest_in_time(fc, obs, ["city_id"], "ts_forecast_utc", "ts_utc", ["temp_c"],
                               tolerance_seconds=tolerance_seconds, match_col="obs")
     d = F.col("fc_temp") - F.col("obs.temp_c")
     return (matched.where(F.col("obs.temp_c").isNotNull())
             .groupBy("lead_h")
-            .agg(F.count("*").alias("n"), F.avg(F.abs(d)).alias("mae"), F.avg(d).alias("bias")))
+            .agg(F.sum("n").alias("n"), (F.sum(F.abs(d) * F.col("n")) / F.sum("n")).alias("mae"),
+                 (F.sum(d * F.col("n")) / F.sum("n")).alias("bias")))
 
 
 def forecast_lead_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:

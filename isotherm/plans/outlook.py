@@ -79,13 +79,15 @@ FROM i GROUP BY city_id, island
 
 
 def alert_chances(predictions: DataFrame, current: DataFrame, heat: float = HEAT_ALERT_AT_OR_ABOVE,
-                  cold: float = COLD_ALERT_AT_OR_BELOW) -> DataFrame:
+                  cold: float = COLD_ALERT_AT_OR_BELOW, pieces: int = 32) -> DataFrame:
     """The newest predictions with their chance of heat and of frost.
 
     The chance is the share of past errors of the same city and horizon that would carry
     the prediction over the threshold; an error is past when its target time is not
     after the prediction's base time.  Errors are first counted per value and per base
     time from which on they are known, so the join meets counts, not every past prediction.
+    The errors of a city lie in ``pieces``; each is met by a copy of the city's few newest
+    predictions and the counts are added up, so one busy city keeps many tasks at work.
     """
     newest = newest_base_times(predictions)
     run = (usable(predictions).join(newest, ["city_id", "ts_utc"], "left_semi")
@@ -101,7 +103,9 @@ def alert_chances(predictions: DataFrame, current: DataFrame, heat: float = HEAT
               .groupBy("city_id", "horizon_h", "known_at", "error").agg(F.count("*").alias("n")))
     key = ["city_id", "ts_utc", "horizon_h", "pred_temp_c"]
     reached = F.round(F.col("pred_temp_c") + F.col("error"), 6)
-    chances = (run.select(key).distinct().join(errors, ["city_id", "horizon_h"])
+    asked = run.select(key).distinct().withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))
+    errors = errors.withColumn("piece", F.pmod(F.hash("known_at", "error"), F.lit(pieces)))
+    chances = (asked.join(errors, ["city_id", "horizon_h", "piece"])
                .where(F.col("known_at") <= F.col("ts_utc")).groupBy(key)
                .agg(F.sum("n").alias("n_errors"),
                     (F.sum(F.when(reached >= heat, F.col("n")).otherwise(0)) / F.sum("n")).alias("p_heat"),

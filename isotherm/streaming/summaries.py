@@ -7,13 +7,11 @@ batch touched, straight from that table.  Revised records therefore replace
 their earlier values, late records of any age count, and a replayed
 micro-batch recomputes the same figures.
 
-The landing-rate monitor logs each micro-batch's per-(city, hour, key)
-counts under the micro-batch id, so a replay overwrites its own log entry,
-and recomputes the touched hours from the log.
-
-Prediction alerts use Spark's own streaming aggregation, whose state lives in
-the checkpoint; each micro-batch's updated groups are upserted into the
-summary table.
+The landing-rate monitor and the prediction alerts add each micro-batch's counts
+to totals in a table, per (city, hour, key) and per (city, day, horizon).  Each
+total knows the last micro-batch it counts, so a replay adds nothing.  Spark
+keeps no state between micro-batches, rows of any age count, and the number of
+files follows the days, not the micro-batches.
 """
 
 from __future__ import annotations
@@ -28,7 +26,7 @@ from isotherm import schemas
 from isotherm.functions.rounding import EXACT_MEAN_SQL, round_half_even
 from isotherm.functions.timecols import hour_start
 from isotherm.operators.merge import (
-    PART_COL, by_partition, create_table_if_absent, read_partitioned, upsert,
+    LAST_BATCH, PART_COL, add_once, by_partition, create_table_if_absent, read_partitioned, upsert,
 )
 from isotherm.plans import ingest
 from isotherm.plans.accuracy import COLD_ALERT_AT_OR_BELOW, HEAT_ALERT_AT_OR_ABOVE
@@ -166,8 +164,7 @@ RATE_LOG = T.StructType([
     T.StructField("ts_utc", T.TimestampNTZType()),
     T.StructField("rejected", T.BooleanType()),
     T.StructField("n", T.LongType()),
-    T.StructField("fetch_date", T.DateType()),
-    T.StructField("batch", T.LongType()),
+    T.StructField(LAST_BATCH, T.LongType()),
 ])
 RATE = T.StructType([
     T.StructField("city_id", T.LongType()),
@@ -189,26 +186,23 @@ class LandingRate:
         self.rate_path = f"{self.root}/landing_rate.parquet"
 
     def prepare(self) -> None:
-        for path, schema, parts in [(self.log_path, RATE_LOG, ["fetch_date", "batch"]),
-                                    (self.rate_path, RATE, ["fetch_date"])]:
-            if not path_exists(self.spark, path):
-                (self.spark.createDataFrame([], schema).write.mode("errorifexists")
-                 .partitionBy(*parts).parquet(path))
+        create_table_if_absent(self.spark, self.log_path, RATE_LOG, "window_start")
+        if not path_exists(self.spark, self.rate_path):
+            (self.spark.createDataFrame([], RATE).write.mode("errorifexists")
+             .partitionBy("fetch_date").parquet(self.rate_path))
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = ingest.parse_current(batch)
-        counts = (parsed.groupBy("city_id", hour_start("fetched_at").alias("window_start"),
-                                 "ts_utc", F.col("reason").isNotNull().alias("rejected"))
+        counts = (ingest.parse_current(batch, ["ts_utc"])
+                  .groupBy("city_id", hour_start("fetched_at").alias("window_start"),
+                           "ts_utc", F.col("reason").isNotNull().alias("rejected"))
                   .agg(F.count("*").alias("n"))
-                  .withColumn("fetch_date", F.to_date("window_start"))
-                  .withColumn("batch", F.lit(batch_id).cast("long"))
                   .persist(StorageLevel.MEMORY_AND_DISK))
-        dates = [r[0] for r in counts.select("fetch_date").distinct().collect()]
+        dates = [r[0] for r in counts.select(F.to_date("window_start")).distinct().collect()]
         if dates:
-            (by_partition(counts, "fetch_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("fetch_date", "batch").parquet(self.log_path))
-            log = self.spark.read.schema(RATE_LOG).parquet(self.log_path) \
-                .where(F.col("fetch_date").isin(dates))
+            add_once(self.spark, self.log_path, RATE_LOG, counts,
+                     ["city_id", "window_start", "ts_utc", "rejected"], "window_start", batch_id)
+            log = (read_partitioned(self.spark, self.log_path, RATE_LOG).where(F.col(PART_COL).isin(dates))
+                   .withColumnRenamed(PART_COL, "fetch_date"))
             accepted_key = F.when(~F.col("rejected"), F.col("ts_utc"))
             rate = (log.groupBy("city_id", "window_start", "fetch_date")
                     .agg(F.sum("n").alias("n_records"),
@@ -244,47 +238,49 @@ def stream_payload_rate(spark: SparkSession, tables_dir: str, root: str | None =
 
 # ------------------------------------------------------- alerts
 
-ALERTS = T.StructType([
+ALERT_TOTALS = T.StructType([
     T.StructField("city_id", T.LongType()),
     T.StructField("date", T.DateType()),
     T.StructField("horizon_h", T.ShortType()),
     T.StructField("heat_hours", T.LongType()),
     T.StructField("cold_hours", T.LongType()),
-    T.StructField("avg_pred_temp", T.DoubleType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("temp_sum", T.DoubleType()),
+    T.StructField(LAST_BATCH, T.LongType()),
 ])
 
 
-def alert_aggregation(predictions: DataFrame, heat: float = HEAT_ALERT_AT_OR_ABOVE,
-                      cold: float = COLD_ALERT_AT_OR_BELOW) -> DataFrame:
-    """Streaming aggregation of alert counts per (city, base date, horizon)."""
+def alert_totals(predictions: DataFrame, heat: float = HEAT_ALERT_AT_OR_ABOVE,
+                 cold: float = COLD_ALERT_AT_OR_BELOW) -> DataFrame:
+    """Alert counts and the sum of predictions per (city, base date, horizon)."""
     p = F.col("pred_temp_c")
     return (predictions.where(p.isNotNull())
-            .groupBy("city_id", F.to_date("ts_utc").alias("date"), "horizon_h")
+            .groupBy("city_id", F.to_date("ts_utc").alias("date"), F.col("horizon_h").cast("smallint").alias("horizon_h"))
             .agg(F.count_if(p >= F.lit(heat)).alias("heat_hours"),
                  F.count_if(p <= F.lit(cold)).alias("cold_hours"),
-                 F.avg(p).alias("_avg")))
+                 F.count("*").alias("n"), F.sum(p).alias("temp_sum")))
 
 
 def start_alerts(spark: SparkSession, stream: DataFrame, table_path: str, checkpoint_dir: str,
                  available_now: bool = False, interval: str = "10 minutes") -> StreamingQuery:
-    """Keep the alert table current; each micro-batch upserts changed groups."""
-    create_table_if_absent(spark, table_path, ALERTS, "date")
+    """Keep the alert totals current; each micro-batch adds its counts to the days it touches."""
+    create_table_if_absent(spark, table_path, ALERT_TOTALS, "date")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        # Persisted so the aggregation's output is computed once per micro-batch.
-        rows = batch.select("city_id", "date", F.col("horizon_h").cast("smallint"),
-                            "heat_hours", "cold_hours",
-                            round_half_even(F.col("_avg"), 2).alias("avg_pred_temp")) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        upsert(spark, table_path, ALERTS, rows, ["city_id", "date", "horizon_h"], "date",
-               ["heat_hours", "cold_hours", "avg_pred_temp"], id_col=None, null_safe=True)
-        rows.unpersist()
-
-    writer = (alert_aggregation(stream).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_dir).foreachBatch(merge_batch))
+        add_once(spark, table_path, ALERT_TOTALS, alert_totals(batch), ["city_id", "date", "horizon_h"],
+                 "date", batch_id)
+
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge_batch))
     return _trigger(writer, available_now, interval).start()
 
 
+def alert_days(spark: SparkSession, table_path: str) -> DataFrame:
+    """The alert report from its totals."""
+    return read_partitioned(spark, table_path, ALERT_TOTALS).select(
+        "city_id", "date", "horizon_h", "heat_hours", "cold_hours",
+        round_half_even(F.col("temp_sum") / F.col("n"), 2).alias("avg_pred_temp"))
+
+
 def stream_alerts_by_day(spark: SparkSession, tables_dir: str, table_path: str | None = None,
                          checkpoint_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
@@ -294,7 +290,7 @@ def stream_alerts_by_day(spark: SparkSession, tables_dir: str, table_path: str |
                                max_files_per_trigger)
     _await(start_alerts(spark, stream, path, checkpoint_dir or fresh_dir(spark, "checkpoint-alerts"),
                         available_now=True))
-    return read_partitioned(spark, path, ALERTS).drop(PART_COL)
+    return alert_days(spark, path)
 
 
 # DuckDB reference queries: what each live summary equals once the whole

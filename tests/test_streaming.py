@@ -117,8 +117,7 @@ def test_landing_rate_replay_does_not_double_count(spark):
 
 def test_alert_stream_over_restarts_equals_batch(spark):
     from isotherm.sources.payloads import prediction_stream
-    from isotherm.streaming.summaries import STREAM_ALERTS_BY_DAY_SQL, ALERTS, start_alerts
-    from isotherm.operators.merge import PART_COL, read_partitioned
+    from isotherm.streaming.summaries import STREAM_ALERTS_BY_DAY_SQL, alert_days, start_alerts
     root = data_dir("odd")
     preds = WeatherTables(spark, root).weather_predictions
     staging = tempfile.mkdtemp(prefix="preds-src-")
@@ -139,5 +138,36 @@ def test_alert_stream_over_restarts_equals_batch(spark):
                          available_now=True)
         q.awaitTermination()
         assert q.exception() is None
-    result = read_partitioned(spark, table, ALERTS).drop(PART_COL)
-    assert_same_rows(result, duck(root), STREAM_ALERTS_BY_DAY_SQL)
+    assert_same_rows(alert_days(spark, table), duck(root), STREAM_ALERTS_BY_DAY_SQL)
+
+
+def test_replayed_counts_are_added_once_and_late_rows_still_count(spark):
+    from isotherm.operators.merge import add_once, create_table_if_absent, read_partitioned
+    from isotherm.streaming.summaries import ALERT_TOTALS, alert_days, alert_totals
+    path = fresh_dir(spark, "alert-totals")
+    create_table_if_absent(spark, path, ALERT_TOTALS, "date")
+
+    def land(batch_id, *rows):
+        batch = spark.createDataFrame(rows, "city_id long, ts_utc string, horizon_h int, pred_temp_c double") \
+            .withColumn("ts_utc", F.col("ts_utc").cast("timestamp_ntz"))
+        add_once(spark, path, ALERT_TOTALS, alert_totals(batch), ["city_id", "date", "horizon_h"], "date", batch_id)
+
+    land(0, (1, "2024-01-01 10:00:00", 3, 30.0), (None, "2024-01-01 11:00:00", 3, -1.0))
+    later = [(1, "2024-03-01 10:00:00", 3, 5.0), (1, "2024-01-01 12:00:00", 3, 20.0), (1, "2024-01-01 12:00:00", 3, None)]
+    land(1, *later)
+    land(1, *later)
+    rows = {(r[0], str(r[1])): tuple(r[3:]) for r in alert_days(spark, path).collect()}
+    assert rows == {(1, "2024-01-01"): (1, 0, 25.0), (None, "2024-01-01"): (0, 1, -1.0), (1, "2024-03-01"): (0, 0, 5.0)}
+    assert len(read_partitioned(spark, path, ALERT_TOTALS).inputFiles()) <= 3
+
+
+def test_files_of_the_landing_log_follow_days_not_micro_batches(spark):
+    from isotherm.streaming.summaries import RATE_LOG, LandingRate
+    from isotherm.operators.merge import read_partitioned
+    payloads = WeatherTables(spark, data_dir("odd")).current_payloads.where("fetched_at is not null")
+    monitor = LandingRate(spark, fresh_dir(spark, "rate-files"))
+    monitor.prepare()
+    for batch_id in range(4):
+        monitor.merge_batch(payloads.where(F.minute("fetched_at") % 4 == batch_id), batch_id)
+    days = payloads.select(F.to_date("fetched_at")).distinct().count()
+    assert len(read_partitioned(spark, monitor.log_path, RATE_LOG).inputFiles()) <= days + 1
