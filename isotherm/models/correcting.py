@@ -14,7 +14,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.models.gbt import TIME_FEATURES, TreeParams, mean_abs_error, pipeline, with_features
+from isotherm.models.boosting import TreeParams, fit_trees
+from isotherm.models.gbt import TIME_FEATURES, mean_abs_error, with_features
 from isotherm.operators.positions import with_position
 from isotherm.plans.correction import correction_training_set
 from isotherm.plans.training import MIN_TRAINING_ROWS, SplitSizes
@@ -47,10 +48,10 @@ def train_corrections(rows: DataFrame, model_dir: str, params: TreeParams = PARA
 
     def fit(h: int) -> tuple:
         first, size = sizes[h]
-        own, learned = data.where(F.col("horizon_h") == h), F.col("position") < first + size.n_train
-        model = pipeline(params, FEATURES, LABEL).fit(own.where(learned))
+        own = data.where(F.col("horizon_h") == h).withColumn("position", F.col("position") - first)
+        [model] = fit_trees(own, FEATURES, LABEL, [(params, size.n_train)])
         model.write().overwrite().save(correction_path(model_dir, h))
-        test = own.where(~learned)
+        test = own.where(F.col("position") >= size.n_train)
         provider = test.withColumn("prediction", F.col("forecast_temp_c"))
         return h, size.n_train, size.n_test, mean_abs_error(provider, LABEL), mean_abs_error(model.transform(test), LABEL)
 

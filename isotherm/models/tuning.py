@@ -13,8 +13,9 @@ from dataclasses import replace
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.models.gbt import TreeParams, fold_errors, mean_abs_error, pipeline, spread, training_rows
-from isotherm.plans.training import HORIZONS, MIN_TRAINING_ROWS, holdout, training_set
+from isotherm.models.boosting import TreeParams, fit_trees
+from isotherm.models.gbt import FEATURES, LABEL, fold_errors, fold_fits, mean_abs_error, spread, training_rows
+from isotherm.plans.training import HORIZONS, MIN_TRAINING_ROWS, N_FOLDS, holdout, training_set
 from isotherm.session import fresh_dir
 
 LEAF_ROWS = (1, 10, 100)
@@ -41,16 +42,16 @@ def tune_horizon(rows: DataFrame, horizon_h: int, model_dir: str, leaf_rows: tup
     if split is None:
         return []
     data = training_rows(split, sizes)
-    train, test = data.where("split = 'train'"), data.where("split = 'test'")
     try:
         settings = {leaf: replace(params, min_rows_per_leaf=leaf) for leaf in sorted(set(leaf_rows))}
-        with ThreadPoolExecutor(max_workers=len(settings)) as pool:
-            folds = dict(zip(settings, pool.map(lambda s: fold_errors(train, sizes, s), settings.values())))
+        models = fit_trees(data, FEATURES, LABEL, [fit for s in settings.values() for fit in fold_fits(s, sizes)])
+        folds = {leaf: fold_errors(data, sizes, models[k * N_FOLDS:(k + 1) * N_FOLDS])
+                 for k, leaf in enumerate(settings)}
         errors = {leaf: spread([mae for *_, mae in found]) for leaf, found in folds.items()}
         chosen = min(errors, key=lambda leaf: (errors[leaf][0], -leaf))
-        model = pipeline(settings[chosen]).fit(train)
+        [model] = fit_trees(data, FEATURES, LABEL, [(settings[chosen], sizes.n_train)])
         model.write().overwrite().save(tuned_path(model_dir, horizon_h))
-        test_mae = mean_abs_error(model.transform(test))
+        test_mae = mean_abs_error(model.transform(data.where("split = 'test'")))
     finally:
         data.unpersist()
     return [(horizon_h, leaf, sum(n for _, _, n, _ in folds[leaf]), *errors[leaf], leaf == chosen,
