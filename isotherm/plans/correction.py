@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.functions.timecols import add_hours, micros_between
+from isotherm.functions.timecols import add_hours, epoch_micros
 from isotherm.operators.asof import nearest_in_time
 from isotherm.plans.ingest import (
     DEDUPE_CURRENT_BATCH_SQL, NORMALIZE_FORECAST_SQL, current_batch, forecast_slots,
 )
 from isotherm.plans.training import HORIZONS, MEASURES
+from isotherm.session import shared_dir
 from isotherm.sources.tables import WeatherTables
 
 
@@ -22,21 +23,31 @@ def correction_rows(observations: DataFrame, slots: DataFrame, tolerance_seconds
     never change a row.  Its slots travel as one short array per response, from which each
     observation picks the nearest, instead of a row per observation and slot.  Rows
     without a complete set of values are left out.
+
+    Both inputs are needed several times.  What is needed of them is checkpointed in the
+    shared folder, so that landed responses are parsed once.
     """
+    shared_dir(observations.sparkSession)
+    observed = observations.select("city_id", "ts_utc", *MEASURES).checkpoint()
     responses = (slots.where(F.col("temp_c").isNotNull() & F.col("ts_forecast_utc").isNotNull())
                  .groupBy("city_id", F.col("fetched_at").alias("issued_at"))
-                 .agg(F.collect_set(F.struct("ts_forecast_utc", "temp_c")).alias("slots")))
-    observed = observations.select("city_id", "ts_utc", *MEASURES)
-    known = (nearest_in_time(observed, responses.select("city_id", "issued_at"), ["city_id"], "ts_utc", "issued_at",
-                             [], prefer="before", match_col="response")
+                 .agg(F.sort_array(F.collect_set(F.struct(epoch_micros("ts_forecast_utc").alias("at"),
+                                                          (-F.col("temp_c")).alias("below")))).alias("slots"))
+                 .checkpoint())
+    known = (nearest_in_time(observed.na.drop("any"), responses.select("city_id", "issued_at"), ["city_id"], "ts_utc",
+                             "issued_at", [], prefer="before", match_col="response")
              .withColumn("issued_at", F.col("response.issued_at")).drop("response")
              .join(responses, ["city_id", "issued_at"])
              .withColumn("horizon_h", F.explode(F.array(*[F.lit(h) for h in HORIZONS])))
-             .withColumn("target_ts", add_hours("ts_utc", F.col("horizon_h"))))
-    nearest = F.array_min(F.transform("slots", lambda s: F.struct(
-        F.abs(micros_between(F.col("target_ts"), s["ts_forecast_utc"])).alias("distance"),
-        s["ts_forecast_utc"].alias("ts"), (-s["temp_c"]).alias("below"))))
-    rows = known.withColumn("forecast_temp_c", -nearest["below"]).drop("slots")
+             .withColumn("target_ts", add_hours("ts_utc", F.col("horizon_h")))
+             .withColumn("target", epoch_micros("target_ts")))
+    # The earlier of two slots at the same distance, and the warmest of one time, which is sorted first.
+    earlier, later = (F.array_position(F.col("slots.at"), at)
+                      for at in (F.col("target") - F.col("distance"), F.col("target") + F.col("distance")))
+    rows = (known.withColumn("distance", F.array_min(F.transform("slots.at", lambda at: F.abs(at - F.col("target")))))
+            .withColumn("place", F.when(earlier > 0, earlier).otherwise(later))
+            .withColumn("forecast_temp_c", -F.element_at("slots", F.col("place").cast("int"))["below"])
+            .drop("slots", "target", "distance", "place"))
     return (nearest_in_time(rows, observed.select("city_id", "ts_utc", "temp_c"), ["city_id"], "target_ts", "ts_utc",
                             ["temp_c"], tolerance_seconds=tolerance_seconds, match_col="later")
             .select("city_id", "ts_utc", "horizon_h", "temp_c", "humidity_pct", "pressure_hpa", "wind_speed_ms",
@@ -47,7 +58,7 @@ def correction_rows(observations: DataFrame, slots: DataFrame, tolerance_seconds
 def correction_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed observations with the forecast known then and the temperature three and six hours on."""
     t = WeatherTables(spark, tables_dir)
-    return correction_rows(current_batch(t.current_payloads, t.cities), forecast_slots(t.forecast_payloads))
+    return correction_rows(current_batch(t.current_payloads, t.cities, MEASURES), forecast_slots(t.forecast_payloads))
 
 
 CORRECTION_TRAINING_SET_SQL = """

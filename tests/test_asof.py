@@ -86,3 +86,13 @@ def test_matches_brute_force(spark, left, right, tolerance, bucket):
     got = sorted((r["lid"], None if r["match"] is None else (r["match"]["rt"], r["match"]["v"]))
                  for r in got)
     assert got == brute_force(lrows, uniq, tolerance)
+
+
+def test_each_side_is_read_once_within_a_tolerance(spark, tmp_path):
+    spark.range(3).selectExpr("id AS k", "TIMESTAMP_NTZ'2024-01-01' AS t").write.parquet(f"{tmp_path}/left")
+    spark.range(3).selectExpr("id AS k", "TIMESTAMP_NTZ'2024-01-01' AS rt").write.parquet(f"{tmp_path}/right")
+    left, right = spark.read.parquet(f"{tmp_path}/left"), spark.read.parquet(f"{tmp_path}/right")
+    joined = nearest_in_time(left, right, ["k"], "t", "rt", [], tolerance_seconds=600.0)
+    plan = joined._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 2
+    assert joined.where("match.rt = t").count() == 3
